@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.columns import count_pct, round_half_up
 from orderlens.operators import uses
-from orderlens.operators.kpis import ITEMS_CTE
+from orderlens.operators.kpis import ITEMS_CTE, sql_half_up
 
 ORDER_DATE = "order_date_dateorders"
 
@@ -70,7 +70,7 @@ CHURN_BY_YEAR_SQL = f"""{ITEMS_CTE}, cy AS (
   FROM items WHERE customer_id IS NOT NULL AND order_date_dateorders IS NOT NULL)
 SELECT a.y AS order_year, count(*) AS active_customers,
        count(*) FILTER (WHERE b.customer_id IS NULL) AS churned_customers,
-       round(count(*) FILTER (WHERE b.customer_id IS NULL) * 100.0 / count(*), 2) AS churn_pct
+       {sql_half_up("count(*) FILTER (WHERE b.customer_id IS NULL) * 100", "count(*)", 2)} AS churn_pct
 FROM cy a LEFT JOIN cy b ON a.customer_id = b.customer_id AND b.y = a.y + 1
 WHERE a.y + 1 IN (SELECT y FROM cy)
 GROUP BY a.y"""

@@ -50,6 +50,20 @@ DELIVERY_BANDS_5 = (
 
 ITEMS_CTE = "WITH items AS (SELECT DISTINCT * FROM order_items)"
 
+def sql_half_up(num: str, den: str, digits: int = 2) -> str:
+    """DuckDB SQL for num / den rounded half away from zero, exact when num and den
+    are integers (DuckDB divides decimals in floating point)."""
+    p = 10 ** digits
+    return (f"(CASE WHEN ({den}) = 0 THEN NULL ELSE sign({num}) * sign({den}) * "
+            f"((2 * abs(CAST({num} AS HUGEINT)) * {p} + abs({den})) // (2 * abs({den}))) / {p}.0 END)")
+
+
+def sql_money_mean(col: str, digits: int = 2) -> str:
+    """DuckDB SQL for the mean of a two-decimal money column, rounded half up exactly."""
+    cents = f"sum(CAST(CAST({col} AS DECIMAL(18,2)) * 100 AS HUGEINT))"
+    return sql_half_up(cents, f"(count({col}) * 100)", digits)
+
+
 
 def _margin_pct(profit_sum, sales_sum, digits=2):
     return round_half_up(ratio(profit_sum, sales_sum, 100.0), digits)
@@ -74,8 +88,8 @@ BUSINESS_TOTALS_SQL = f"""{ITEMS_CTE}
 SELECT count(*) AS total_orders,
        CAST(round(sum(CAST(sales AS DECIMAL(18,2))), 2) AS DOUBLE) AS total_revenue,
        CAST(round(sum(CAST(order_profit_per_order AS DECIMAL(18,2))), 2) AS DOUBLE) AS total_profit,
-       round(avg(CAST(sales AS DECIMAL(18,2))), 2) AS avg_order_value,
-       round(avg(CAST(order_profit_per_order AS DECIMAL(18,2))), 2) AS avg_profit,
+       {sql_money_mean('sales')} AS avg_order_value,
+       {sql_money_mean('order_profit_per_order')} AS avg_profit,
        round(sum(CAST(order_profit_per_order AS DECIMAL(18,2))) * 100
              / nullif(sum(CAST(sales AS DECIMAL(18,2))), 0), 2) AS margin_pct
 FROM items"""
@@ -97,7 +111,7 @@ def above_avg_sales_orders(items: DataFrame) -> DataFrame:
 ABOVE_AVG_SALES_ORDERS_SQL = f"""{ITEMS_CTE}, a AS (SELECT avg(CAST(sales AS DECIMAL(18,2))) AS a FROM items)
 SELECT count(*) AS total_orders,
        count(*) FILTER (WHERE CAST(sales AS DECIMAL(18,2)) > a.a) AS above_avg_orders,
-       round(count(*) FILTER (WHERE CAST(sales AS DECIMAL(18,2)) > a.a) * 100.0 / count(*), 2) AS above_avg_pct,
+       {sql_half_up("count(*) FILTER (WHERE CAST(sales AS DECIMAL(18,2)) > a.a) * 100", "count(*)", 2)} AS above_avg_pct,
        round(any_value(a.a), 2) AS average_order_value
 FROM items, a"""
 
@@ -116,7 +130,7 @@ def above_avg_profit_orders(items: DataFrame) -> DataFrame:
 ABOVE_AVG_PROFIT_ORDERS_SQL = f"""{ITEMS_CTE}, a AS (SELECT avg(CAST(order_profit_per_order AS DECIMAL(18,2))) AS a FROM items)
 SELECT count(*) AS total_orders,
        CAST(sum(CAST(CAST(order_profit_per_order AS DECIMAL(18,2)) > a.a AS INTEGER)) AS BIGINT) AS above_avg_profit,
-       round(sum(CAST(CAST(order_profit_per_order AS DECIMAL(18,2)) > a.a AS INTEGER)) * 100.0 / count(*), 2) AS above_avg_profit_pct
+       {sql_half_up("sum(CAST(CAST(order_profit_per_order AS DECIMAL(18,2)) > a.a AS INTEGER)) * 100", "count(*)", 2)} AS above_avg_profit_pct
 FROM items, a"""
 
 
@@ -131,7 +145,7 @@ def loss_orders(items: DataFrame) -> DataFrame:
 LOSS_ORDERS_SQL = f"""{ITEMS_CTE}
 SELECT count(*) AS total_orders,
        CAST(sum(CAST(order_profit_per_order < 0 AS INTEGER)) AS BIGINT) AS loss_orders,
-       round(sum(CAST(order_profit_per_order < 0 AS INTEGER)) * 100.0 / count(*), 2) AS loss_pct
+       {sql_half_up("sum(CAST(order_profit_per_order < 0 AS INTEGER)) * 100", "count(*)", 2)} AS loss_pct
 FROM items"""
 
 
@@ -295,7 +309,7 @@ def fraud_by_category(items: DataFrame) -> DataFrame:
 FRAUD_BY_CATEGORY_SQL = f"""{ITEMS_CTE}
 SELECT category_name, count(*) AS total_orders,
        count(*) FILTER (WHERE lower(order_status) = 'suspected_fraud') AS fraud_count,
-       round(count(*) FILTER (WHERE lower(order_status) = 'suspected_fraud') * 100.0 / count(*), 2) AS fraud_count_pct,
+       {sql_half_up("count(*) FILTER (WHERE lower(order_status) = 'suspected_fraud') * 100", "count(*)", 2)} AS fraud_count_pct,
        CAST(round(sum(CAST(sales AS DECIMAL(18,2))) FILTER (WHERE lower(order_status) = 'suspected_fraud'), 2) AS DOUBLE)
          AS revenue_at_risk
 FROM items GROUP BY category_name
@@ -396,7 +410,7 @@ SELECT product_name, category_name, count(*) AS total_orders,
        CAST(sum(CAST(sales AS DECIMAL(18,2))) AS DOUBLE) AS total_revenue,
        CAST(round(max(CAST(order_profit_per_order AS DECIMAL(18,2))), 2) AS DOUBLE) AS max_profit,
        CAST(round(min(CAST(order_profit_per_order AS DECIMAL(18,2))), 2) AS DOUBLE) AS min_profit,
-       round(avg(CAST(order_profit_per_order AS DECIMAL(18,2))), 2) AS avg_profit,
+       {sql_money_mean('order_profit_per_order')} AS avg_profit,
        CAST(round(sum(CAST(order_profit_per_order AS DECIMAL(18,2))), 2) AS DOUBLE) AS total_profit
 FROM items GROUP BY product_name, category_name
 HAVING min(order_profit_per_order) > 0 AND count(*) > 1
@@ -519,10 +533,10 @@ def _market_scorecard_sql(literal: str) -> str:
     return f"""{ITEMS_CTE}
 SELECT market, count(*) AS total_orders,
        CAST(round(sum(CAST(sales AS DECIMAL(18,2))), 2) AS DOUBLE) AS total_revenue,
-       round(avg(CAST(sales AS DECIMAL(18,2))), 2) AS avg_revenue,
+       {sql_money_mean('sales')} AS avg_revenue,
        CAST(round(sum(CAST(order_profit_per_order AS DECIMAL(18,2))), 2) AS DOUBLE) AS total_margin,
-       round(avg(CAST(days_for_shipping_real AS DECIMAL(20,0))), 2) AS avg_shipping_days,
-       round(count(*) FILTER (WHERE lower(delivery_status) = '{literal}') * 100.0 / count(*), 2) AS late_rate_pct,
+       {sql_half_up("sum(days_for_shipping_real)", "count(days_for_shipping_real)", 2)} AS avg_shipping_days,
+       {sql_half_up(f"count(*) FILTER (WHERE lower(delivery_status) = '{literal}') * 100", "count(*)", 2)} AS late_rate_pct,
        CAST(rank() OVER (ORDER BY sum(CAST(sales AS DECIMAL(18,2))) DESC NULLS LAST) AS INTEGER) AS revenue_rank
 FROM items GROUP BY market"""
 
@@ -558,9 +572,9 @@ def _late_rate_sql(dim: str, red: float, orange: float) -> str:
   SELECT {dim}, count(*) AS total,
          CAST(sum(CASE WHEN coalesce(contains(lower(delivery_status), 'late'), false) THEN 1 ELSE 0 END) AS BIGINT) AS late
   FROM items WHERE {dim} IS NOT NULL GROUP BY {dim})
-SELECT {dim}, total, late, round(late * 100.0 / total, 1) AS late_pct,
-       CASE WHEN round(late * 100.0 / total, 1) > {red} THEN 'red'
-            WHEN round(late * 100.0 / total, 1) > {orange} THEN 'orange' ELSE 'green' END AS band
+SELECT {dim}, total, late, {sql_half_up("late * 100", "total", 1)} AS late_pct,
+       CASE WHEN {sql_half_up("late * 100", "total", 1)} > {red} THEN 'red'
+            WHEN {sql_half_up("late * 100", "total", 1)} > {orange} THEN 'orange' ELSE 'green' END AS band
 FROM g"""
 
 
@@ -580,7 +594,7 @@ def late_by_mode_sql(items: DataFrame) -> DataFrame:
 LATE_BY_MODE_SQL_SQL = f"""{ITEMS_CTE}
 SELECT shipping_mode, count(*) AS total_orders,
        count(*) FILTER (WHERE lower(delivery_status) = 'late delivery') AS late_orders,
-       round(count(*) FILTER (WHERE lower(delivery_status) = 'late delivery') * 100.0 / count(*), 2) AS late_orders_pct
+       {sql_half_up("count(*) FILTER (WHERE lower(delivery_status) = 'late delivery') * 100", "count(*)", 2)} AS late_orders_pct
 FROM items GROUP BY shipping_mode"""
 
 
@@ -625,7 +639,7 @@ def delivery_status_split(items: DataFrame) -> DataFrame:
 
 DELIVERY_STATUS_SPLIT_SQL = f"""{ITEMS_CTE}
 SELECT delivery_status, count(*) AS item_count,
-       round(count(*) * 100.0 / sum(count(*)) OVER (), 1) AS share_pct
+       {sql_half_up("count(*) * 100", "sum(count(*)) OVER ()", 1)} AS share_pct
 FROM items WHERE delivery_status IS NOT NULL GROUP BY delivery_status"""
 
 
@@ -683,7 +697,7 @@ def _delivery_performance_sql(bands) -> str:
     return f"""{ITEMS_CTE}, g AS (
   SELECT days_for_shipping_real - days_for_shipment_scheduled AS gap FROM items)
 SELECT CASE {cases} ELSE '{last}' END AS delivery_performance, count(*) AS order_count,
-       round(count(*) * 100.0 / sum(count(*)) OVER (), 2) AS pct_of_total,
+       {sql_half_up("count(*) * 100", "sum(count(*)) OVER ()", 2)} AS pct_of_total,
        round(CAST(sum(abs(gap)) AS DECIMAL(20,0)) / count(*), 1) AS avg_days_variance
 FROM g WHERE gap IS NOT NULL GROUP BY 1"""
 
@@ -738,11 +752,11 @@ SELECT CASE WHEN order_item_discount_rate = 0 THEN '1. No Discount'
             WHEN order_item_discount_rate <= 0.20 THEN '4. High (11-20%)'
             ELSE '5. Very High (20%)' END AS discount_bucket,
        count(*) AS total_orders,
-       round(avg(CAST(sales AS DECIMAL(18,2))), 2) AS avg_revenue,
-       round(avg(CAST(order_profit_per_order AS DECIMAL(18,2))), 2) AS avg_profit,
+       {sql_money_mean('sales')} AS avg_revenue,
+       {sql_money_mean('order_profit_per_order')} AS avg_profit,
        round({num} * 100 / nullif(sum(CAST(sales AS DECIMAL(18,2))), 0), 2) AS avg_margin_pct,
        count(*) FILTER (WHERE order_profit_per_order < 0) AS loss_orders,
-       round(count(*) FILTER (WHERE order_profit_per_order < 0) * 100.0 / count(*), 2) AS loss_order_pct
+       {sql_half_up("count(*) FILTER (WHERE order_profit_per_order < 0) * 100", "count(*)", 2)} AS loss_order_pct
 FROM items GROUP BY 1"""
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from orderlens.functions.columns import count_pct, round_half_up
 from orderlens.functions.features import delivery_gap, profit_margin_pct
 from orderlens.operators import uses
-from orderlens.operators.kpis import ITEMS_CTE
+from orderlens.operators.kpis import ITEMS_CTE, sql_half_up
 from orderlens.operators.quantiles import exact_quantiles, quantiles_wide
 
 # The five key metrics of the distribution reports, in report order.
@@ -198,14 +198,14 @@ def category_counts(items: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS)
         F.row_number().over(ranked).cast("int").alias("rank"))
 
 
-CATEGORY_COUNTS_SQL = ITEMS_CTE + """, long AS (
+CATEGORY_COUNTS_SQL = ITEMS_CTE + f""", long AS (
   SELECT 'shipping_mode' AS column_name, shipping_mode AS value FROM items
   UNION ALL SELECT 'customer_segment', customer_segment FROM items
   UNION ALL SELECT 'market', market FROM items
   UNION ALL SELECT 'delivery_status', delivery_status FROM items),
 c AS (SELECT column_name, value, count(*) AS item_count FROM long WHERE value IS NOT NULL GROUP BY 1, 2)
 SELECT column_name, value, item_count,
-       round(item_count * 100.0 / sum(item_count) OVER (PARTITION BY column_name), 1) AS share_pct,
+       {sql_half_up("item_count * 100", "sum(item_count) OVER (PARTITION BY column_name)", 1)} AS share_pct,
        count(*) OVER (PARTITION BY column_name) AS n_distinct,
        CAST(row_number() OVER (PARTITION BY column_name ORDER BY item_count DESC, value) AS INTEGER) AS rank
 FROM c"""

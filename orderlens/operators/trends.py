@@ -14,7 +14,7 @@ from orderlens.functions.columns import (ci_equals, count_pct, count_where, mone
                                          round_half_up, to_double)
 from orderlens.functions.features import is_late, month_name
 from orderlens.operators import uses
-from orderlens.operators.kpis import ITEMS_CTE, PROFIT, SALES, STATUS
+from orderlens.operators.kpis import ITEMS_CTE, PROFIT, SALES, STATUS, sql_half_up
 
 ORDER_DATE = "order_date_dateorders"
 
@@ -221,8 +221,8 @@ def yoy_delivery(items: DataFrame) -> DataFrame:
 
 YOY_DELIVERY_SQL = f"""{ITEMS_CTE}, y AS (
   SELECT CAST(year(order_date_dateorders) AS INTEGER) AS order_year, count(*) AS total_orders,
-         round(avg(CAST(days_for_shipping_real AS DECIMAL(20,0))), 2) AS avg_actual_days,
-         round(count(*) FILTER (WHERE lower(delivery_status) = 'late delivery') * 100.0 / count(*), 2) AS rate
+         {sql_half_up("sum(days_for_shipping_real)", "count(days_for_shipping_real)", 2)} AS avg_actual_days,
+         {sql_half_up("count(*) FILTER (WHERE lower(delivery_status) = 'late delivery') * 100", "count(*)", 2)} AS rate
   FROM items WHERE order_date_dateorders IS NOT NULL GROUP BY 1),
 l AS (SELECT *, lag(rate) OVER (ORDER BY order_year) AS prev FROM y)
 SELECT order_year, total_orders, avg_actual_days, rate AS late_rate_pct, prev AS prev_year_late_rate,
@@ -247,6 +247,6 @@ MONTHLY_MARKET_KPIS_SQL = f"""{ITEMS_CTE}
 SELECT market, {_MONTH_KEYS}, count(*) AS total_orders,
        CAST(round(sum(CAST(sales AS DECIMAL(18,2))), 2) AS DOUBLE) AS total_revenue,
        CAST(round(sum(CAST(order_profit_per_order AS DECIMAL(18,2))), 2) AS DOUBLE) AS total_profit,
-       round(sum(CAST(coalesce(contains(lower(delivery_status), 'late'), false) AS INTEGER)) * 100.0 / count(*), 2)
+       {sql_half_up("sum(CAST(coalesce(contains(lower(delivery_status), 'late'), false) AS INTEGER)) * 100", "count(*)", 2)}
          AS late_pct
 FROM items WHERE order_date_dateorders IS NOT NULL GROUP BY 1, 2, 3"""
