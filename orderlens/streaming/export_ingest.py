@@ -1,0 +1,58 @@
+"""Incremental upsert of export files as they arrive.
+
+A Structured Streaming file source picks up new raw export files (Parquet, every
+field text). Each micro-batch is parsed with the export rules; bad rows are
+written to ``<quarantine_dir>/batch=<id>`` and good rows are upserted by
+``order_item_id`` into a new table version ``<table_dir>/v=<id>`` built from the
+previous version (or the base table for the first batch).
+
+Every write of batch N is an overwrite of paths owned by batch N, computed only
+from version N − 1 and batch N's files. When a run stops midway, the streaming
+checkpoint replays batch N with the same files, which rewrites the same
+version: no loss and no double rows.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StreamingQuery
+
+from orderlens.operators.merge import upsert_items
+from orderlens.schema import ITEM_NAMES
+from orderlens.sources.export import export_quarantine, load_export_typed
+from orderlens.sources.sinks import write_table
+
+
+def raw_export_schema() -> T.StructType:
+    return T.StructType([T.StructField(n, T.StringType()) for n in ITEM_NAMES])
+
+
+def version_path(table_dir: str, batch_id: int) -> str:
+    return f"{table_dir.rstrip('/')}/v={batch_id}"
+
+
+def upsert_batch(spark: SparkSession, batch: DataFrame, batch_id: int, base_table: str,
+                 table_dir: str, quarantine_dir: str) -> None:
+    """Upsert one batch of raw export rows into the next table version."""
+    previous = base_table if batch_id == 0 else version_path(table_dir, batch_id - 1)
+    current = spark.read.parquet(previous)
+    good = load_export_typed(batch)
+    write_table(export_quarantine(batch), f"{quarantine_dir.rstrip('/')}/batch={batch_id}", [previous])
+    write_table(upsert_items(current, good), version_path(table_dir, batch_id), [previous])
+
+
+def start_export_ingest(spark: SparkSession, export_dir: str, base_table: str, table_dir: str,
+                        quarantine_dir: str, checkpoint_dir: str, available_now: bool = True,
+                        max_files_per_trigger: int | None = None) -> StreamingQuery:
+    """Start the incremental upsert. With ``available_now`` the query processes the
+    files present now and stops; otherwise it keeps watching ``export_dir``."""
+    reader = spark.readStream.schema(raw_export_schema())
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    stream = reader.parquet(export_dir)
+    writer = (stream.writeStream
+              .foreachBatch(lambda df, bid: upsert_batch(spark, df, bid, base_table, table_dir, quarantine_dir))
+              .option("checkpointLocation", checkpoint_dir))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
