@@ -152,11 +152,9 @@ FROM items"""
 @uses(SALES)
 def top_decile_orders(items: DataFrame, q: float = 0.9) -> DataFrame:
     """Items at or above the exact q-th percentile of sales, their count and revenue share."""
-    from orderlens.operators.quantiles import exact_quantiles
+    from orderlens.operators.quantiles import column_quantiles
 
-    long = items.select(F.lit("sales").alias("metric"), F.col(SALES).alias("value"))
-    thr = (exact_quantiles(long, "metric", "value", [q])
-           .select(F.col("value").alias("_thr")))
+    thr = column_quantiles(items, [SALES], [q]).select(F.col("value").alias("_thr"))
     return (items.crossJoin(F.broadcast(thr))
             .agg(F.first("_thr").alias("threshold"),
                  count_where(F.col(SALES) >= F.col("_thr")).alias("top_orders"),

@@ -19,7 +19,7 @@ from orderlens.functions.columns import count_pct, round_half_up
 from orderlens.functions.features import delivery_gap, profit_margin_pct
 from orderlens.operators import uses
 from orderlens.operators.kpis import ITEMS_CTE, sql_half_up
-from orderlens.operators.quantiles import exact_quantiles, quantiles_wide
+from orderlens.operators.quantiles import column_quantiles, pivot_quantiles
 
 # The five key metrics of the distribution reports, in report order.
 METRICS = ("sales", "order_profit_per_order", "profit_margin_pct", "days_for_shipping_real", "delivery_gap_days")
@@ -146,11 +146,16 @@ FROM items WHERE order_date_dateorders IS NULL OR shipping_date_dateorders IS NU
 
 def distinct_counts_approx(df: DataFrame, columns: Sequence[str] = DISTINCT_COLUMNS,
                            rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimates of distinct non-null values per column (one pass,
-    fixed-size sketches, no shuffle of values)."""
-    agg = df.agg(*[F.approx_count_distinct(c, rsd).alias(f"_d{i}") for i, c in enumerate(columns)])
-    return _inline_rows(agg, [{"column_name": F.lit(c), "approx_distinct": F.col(f"_d{i}")}
-                              for i, c in enumerate(columns)])
+    """HyperLogLog++ estimates of distinct non-null values per column.
+
+    One pass: values are unpivoted to (column, text) inside the scan stage and one
+    fixed-size sketch per column is merged map-side, so only sketches are shuffled.
+    Values are compared as text (a bigint's text is unique to it).
+    """
+    long = _long(df, columns, value="v", cast="string")
+    return (long.groupBy("column_name").agg(F.approx_count_distinct("v", rsd).alias("approx_distinct"))
+            .orderBy(F.create_map(*[x for i, c in enumerate(columns) for x in (F.lit(c), F.lit(i))])
+                     [F.col("column_name")]))
 
 
 # --------------------------------------------------------- numeric description
@@ -169,7 +174,8 @@ def describe_numeric(items: DataFrame, columns: Sequence[str] | None = None) ->
     basic = long.groupBy("column_name").agg(
         F.count("value").alias("count"), F.avg("value").alias("mean"),
         F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"))
-    quart = quantiles_wide(long, "column_name", "value", [0.25, 0.5, 0.75], ["p25", "p50", "p75"])
+    quart = pivot_quantiles(column_quantiles(items, columns, [0.25, 0.5, 0.75]), "column_name",
+                            [0.25, 0.5, 0.75], ["p25", "p50", "p75"])
     return (basic.join(quart, "column_name", "left")
             .select("column_name", "count", "mean", "std", "min", "p25", "p50", "p75", "max")
             .orderBy(pos[F.col("column_name")]))
@@ -213,13 +219,23 @@ FROM c"""
 
 # --------------------------------------------------------------- key metrics
 
+def metric_frame(items: DataFrame) -> DataFrame:
+    """The five key metrics as DOUBLE columns; derived metrics are computed as in
+    the order-item features."""
+    return items.select(F.col("sales").cast("double"), F.col("order_profit_per_order").cast("double"),
+                        profit_margin_pct().alias("profit_margin_pct"),
+                        F.col("days_for_shipping_real").cast("double"),
+                        delivery_gap().cast("double").alias("delivery_gap_days"))
+
+
 def metric_values(items: DataFrame) -> DataFrame:
-    """(metric, value) rows of the five key metrics; derived metrics are computed
-    as in the order-item features."""
-    f = items.select(F.col("sales"), F.col("order_profit_per_order"),
-                     profit_margin_pct().alias("profit_margin_pct"),
-                     F.col("days_for_shipping_real"), delivery_gap().alias("delivery_gap_days"))
-    return _long(f, METRICS, name="metric").filter(F.col("value").isNotNull())
+    """(metric, value) rows of the five key metrics, nulls left out."""
+    return _long(metric_frame(items), METRICS, name="metric").filter(F.col("value").isNotNull())
+
+
+def metric_quantiles(items: DataFrame, qs: Sequence[float]) -> DataFrame:
+    """Exact quantiles (metric, q, value, n) of the five key metrics."""
+    return column_quantiles(metric_frame(items), METRICS, qs, key="metric")
 
 
 def _metric_order():
@@ -249,7 +265,7 @@ def metric_distribution(items: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
         F.min("value").alias("min"), F.max("value").alias("max"),
         F.skewness("value").alias("_g1"), F.kurtosis("value").alias("_g2"))
-    med = exact_quantiles(long, "metric", "value", [0.5]).select("metric", F.col("value").alias("median"))
+    med = metric_quantiles(items, [0.5]).select("metric", F.col("value").alias("median"))
     n = F.col("n").cast("double")
     g1 = F.when(n > 2, F.col("_g1") * F.sqrt(n * (n - 1)) / (n - 2))
     g2 = F.when(n > 3, ((n + 1) * F.col("_g2") + 6) * (n - 1) / ((n - 2) * (n - 3)))
@@ -314,7 +330,8 @@ def metric_histogram(items: DataFrame, bins: int = 30) -> DataFrame:
 def metric_box_stats(items: DataFrame) -> DataFrame:
     """Quartiles, 1.5·IQR whiskers and outlier counts of the key metrics."""
     long = metric_values(items)
-    q = quantiles_wide(long, "metric", "value", [0.25, 0.5, 0.75], ["q1", "median", "q3"])
+    q = pivot_quantiles(metric_quantiles(items, [0.25, 0.5, 0.75]), "metric", [0.25, 0.5, 0.75],
+                        ["q1", "median", "q3"])
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
     fences = long.join(F.broadcast(q), "metric").groupBy("metric").agg(
         F.first("q1").alias("q1"), F.first("median").alias("median"), F.first("q3").alias("q3"),
