@@ -30,3 +30,14 @@ def upsert_counts(current: DataFrame, incoming: DataFrame, key: str = ITEM_KEY)
     return j.agg(F.count(F.when(F.col("_c").isNotNull() & F.col("_i").isNotNull(), 1)).alias("replaced"),
                  F.count(F.when(F.col("_c").isNull(), 1)).alias("inserted"),
                  F.count(F.when(F.col("_i").isNull(), 1)).alias("unchanged"))
+
+
+def _merge_sql() -> str:
+    from orderlens.sources.export import LOAD_EXPORT_TYPED_SQL
+    return f"""WITH inc AS (SELECT DISTINCT * FROM ({LOAD_EXPORT_TYPED_SQL})),
+cur AS (SELECT DISTINCT * FROM order_items)
+SELECT * FROM cur WHERE order_item_id NOT IN (SELECT order_item_id FROM inc)
+UNION ALL SELECT * FROM inc"""
+
+
+MERGE_EXPORT_INTO_ITEMS_SQL = _merge_sql()

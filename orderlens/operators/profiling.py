@@ -428,3 +428,32 @@ def dtype_histogram(stages: dict[str, DataFrame]) -> DataFrame:
         rows += [(stage, t, n) for t, n in counts.items()]
     return spark.createDataFrame(rows, "stage string, data_type string, columns bigint")
 
+
+
+# ----------------------------------------------------------- reference SQL (DuckDB)
+
+def _missing_sql() -> str:
+    from orderlens.schema import ITEM_NAMES
+    parts = [f"""SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS missing_count,
+       {sql_half_up(f"count(*) FILTER (WHERE {c} IS NULL) * 100", "count(*)", 2)} AS missing_pct FROM order_items"""
+             for c in ITEM_NAMES]
+    return "SELECT * FROM (" + "\nUNION ALL\n".join(parts) + ") WHERE missing_count > 0"
+
+
+def _describe_sql() -> str:
+    from orderlens.schema import FRACTIONAL_TYPES, INTEGRAL_TYPES, ITEM_COLUMNS
+    return describe_numeric_sql([c for c, t in ITEM_COLUMNS if t in INTEGRAL_TYPES or t in FRACTIONAL_TYPES])
+
+
+MISSING_REPORT_SQL = _missing_sql()
+DESCRIBE_NUMERIC_SQL = _describe_sql()
+DUPLICATE_COUNT_SQL = """SELECT 'order_items' AS table_name, count(*) AS total_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM order_items)) AS distinct_rows,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM order_items)) AS duplicate_rows,
+       round((count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM order_items))) * 100.0 / count(*), 2)
+         AS duplicate_pct FROM order_items
+UNION ALL
+SELECT 'order_export', count(*), (SELECT count(*) FROM (SELECT DISTINCT * FROM order_export)),
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM order_export)),
+       round((count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM order_export))) * 100.0 / count(*), 2)
+FROM order_export"""

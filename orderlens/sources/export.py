@@ -127,3 +127,38 @@ def coerce_types_report(raw: DataFrame, types: dict[str, str] = ITEM_TYPES) -> D
                         F.col(f"_nn{i}").alias("non_null_text"), F.col(f"_bad{i}").alias("unparseable"),
                         F.col(f"_null{i}").alias("null_after")) for i, (c, t) in enumerate(cols)]
     return agg.select(F.inline(F.array(*structs)))
+
+
+# ----------------------------------------------------------- reference SQL (DuckDB)
+
+_DUCK_TYPES = {"tinyint": "TINYINT", "smallint": "SMALLINT", "int": "INTEGER", "bigint": "BIGINT",
+               "double": "DOUBLE", "timestamp_ntz": "TIMESTAMP"}
+
+
+def _duck_parse(c: str, t: str) -> str:
+    if t == "string":
+        return c
+    if t in INTEGRAL_TYPES:
+        return f"CASE WHEN regexp_full_match({c}, '-?[0-9]+') THEN TRY_CAST({c} AS {_DUCK_TYPES[t]}) END"
+    if t == "double":
+        return f"CASE WHEN regexp_full_match({c}, '-?[0-9]+(\\.[0-9]+)?') THEN TRY_CAST({c} AS DOUBLE) END"
+    return (f"CASE WHEN regexp_full_match({c}, '[0-9]{{1,2}}/[0-9]{{1,2}}/[0-9]{{4}} [0-9]{{1,2}}:[0-9]{{2}}') "
+            f"THEN try_strptime({c}, '%m/%d/%Y %H:%M') END")
+
+
+def typed_export_sql(types: dict[str, str] = ITEM_TYPES) -> str:
+    """DuckDB SELECT of the export parsed to the typed schema (every row), with a
+    ``_bad`` flag for rows holding an unparseable field."""
+    cols = [f"{_duck_parse(c, t)} AS {c}" for c, t in types.items()]
+    bad = " OR ".join(f"({c} IS NOT NULL AND ({_duck_parse(c, t)}) IS NULL)" for c, t in types.items()
+                      if t != "string")
+    return f"SELECT {', '.join(cols)}, ({bad}) AS _bad FROM order_export"
+
+
+LOAD_EXPORT_TYPED_SQL = (f"SELECT * EXCLUDE (_bad) FROM ({typed_export_sql()}) WHERE NOT _bad")
+
+COERCE_TYPES_REPORT_SQL = "\nUNION ALL\n".join(
+    f"""SELECT '{c}' AS column_name, '{t}' AS target_type, count({c}) AS non_null_text,
+       count(*) FILTER (WHERE {c} IS NOT NULL AND ({_duck_parse(c, t)}) IS NULL) AS unparseable,
+       count(*) FILTER (WHERE ({_duck_parse(c, t)}) IS NULL) AS null_after FROM order_export"""
+    for c, t in ITEM_TYPES.items() if t != "string")
