@@ -19,7 +19,7 @@ from orderlens.functions.columns import count_pct, round_half_up
 from orderlens.functions.features import delivery_gap, profit_margin_pct
 from orderlens.operators import uses
 from orderlens.operators.kpis import ITEMS_CTE, sql_half_up
-from orderlens.operators.quantiles import column_quantiles, pivot_quantiles
+from orderlens.operators.quantiles import clean_value, column_quantiles, pivot_quantiles
 
 # The five key metrics of the distribution reports, in report order.
 METRICS = ("sales", "order_profit_per_order", "profit_margin_pct", "days_for_shipping_real", "delivery_gap_days")
@@ -167,18 +167,32 @@ def numeric_columns(df: DataFrame) -> list[str]:
 
 
 def describe_numeric(items: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """count, mean, sample std, min, exact quartiles and max of every numeric column."""
+    """count, mean, sample std, min, exact quartiles and max of every numeric column.
+
+    One wide aggregate (map-side partial, a single row per partition) gives the
+    moments and extremes of all columns and the value counts that size the
+    quartile brackets; the exact quartiles then take the sketch and bracket passes
+    of ``column_quantiles``. The collected row holds a few numbers per column.
+    """
     columns = list(columns) if columns is not None else numeric_columns(items)
-    long = _long(items, columns)
-    pos = F.create_map(*[x for i, c in enumerate(columns) for x in (F.lit(c), F.lit(i))])
-    basic = long.groupBy("column_name").agg(
-        F.count("value").alias("count"), F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"), F.min("value").alias("min"), F.max("value").alias("max"))
-    quart = pivot_quantiles(column_quantiles(items, columns, [0.25, 0.5, 0.75]), "column_name",
+    stats = ("count", "mean", "std", "min", "max")
+    aggs = []
+    for i, c in enumerate(columns):
+        v = F.col(f"`{c}`").cast("double")
+        aggs += [F.count(v).alias(f"count{i}"), F.avg(v).alias(f"mean{i}"), F.stddev_samp(v).alias(f"std{i}"),
+                 F.min(v).alias(f"min{i}"), F.max(v).alias(f"max{i}"),
+                 F.count(clean_value(F.col(f"`{c}`"))).alias(f"ranked{i}")]
+    row = items.agg(*aggs).collect()[0]
+    spark = items.sparkSession
+    basic = spark.createDataFrame(
+        [(c, i, *[row[f"{st}{i}"] for st in stats]) for i, c in enumerate(columns)],
+        "column_name string, _pos int, count bigint, mean double, std double, min double, max double")
+    counts = {c: row[f"ranked{i}"] for i, c in enumerate(columns)}
+    quart = pivot_quantiles(column_quantiles(items, columns, [0.25, 0.5, 0.75], counts=counts), "column_name",
                             [0.25, 0.5, 0.75], ["p25", "p50", "p75"])
-    return (basic.join(quart, "column_name", "left")
-            .select("column_name", "count", "mean", "std", "min", "p25", "p50", "p75", "max")
-            .orderBy(pos[F.col("column_name")]))
+    return (basic.join(F.broadcast(quart), "column_name", "left")
+            .orderBy("_pos")
+            .select("column_name", "count", "mean", "std", "min", "p25", "p50", "p75", "max"))
 
 
 def describe_numeric_sql(columns: Sequence[str]) -> str:

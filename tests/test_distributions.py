@@ -33,6 +33,23 @@ def test_exact_quantiles_match_numpy(spark):
             assert got[(k, q)] == pytest.approx(float(np.percentile(arr, q * 100)), rel=1e-12, abs=1e-9), (k, q)
 
 
+def test_exact_quantiles_narrow_wide_brackets(spark):
+    # A coarse sketch and a tiny bracket limit force the narrowing rounds.
+    rng = np.random.default_rng(11)
+    data = {
+        "wide": list(rng.normal(100, 30, 4000).round(3)),
+        "ties": list(rng.integers(0, 6, 2000).astype(float)),
+        "skew": list(np.exp(rng.normal(0, 2, 3000))),
+    }
+    qs = [0.0, 0.01, 0.25, 0.5, 0.75, 0.99, 1.0]
+    df = _long(spark, data)
+    got = {(r.k, r.q): r.value for r in exact_quantiles(df, "k", "v", qs, accuracy=40, max_bracket=8).collect()}
+    for k, vs in data.items():
+        arr = np.array(vs)
+        for q in qs:
+            assert got[(k, q)] == pytest.approx(float(np.percentile(arr, q * 100)), rel=1e-12, abs=1e-9), (k, q)
+
+
 def _metric_arrays(spark, base_dir):
     df = profiling.metric_values(items(spark, base_dir, profiling.METRIC_SOURCE_COLUMNS)).toPandas()
     return {m: g["value"].to_numpy(float) for m, g in df.groupby("metric")}
