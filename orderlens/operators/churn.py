@@ -24,7 +24,7 @@ def churned_customers(items: DataFrame, year_a: int = 2022, year_b: int = 2023)
 
     Follows NOT IN semantics: if any ``year_b`` item has a null customer, nothing
     qualifies; a null customer in ``year_a`` never qualifies. The null check is a
-    one-row aggregate joined into the plan, and the membership test a plain
+    scalar subquery, and the membership test a plain
     left-anti join that needs no broadcast of the customer set.
     """
     year = F.year(ORDER_DATE)
@@ -33,9 +33,9 @@ def churned_customers(items: DataFrame, year_a: int = 2022, year_b: int = 2023)
          .filter(F.col("customer_id").isNotNull()).distinct())
     b_items = items.filter(year == year_b).select("customer_id")
     b_customers = b_items.filter(F.col("customer_id").isNotNull()).distinct()
-    b_nulls = b_items.agg(F.count(F.when(F.col("customer_id").isNull(), 1)).alias("_nulls"))
+    b_nulls = b_items.agg(F.count(F.when(F.col("customer_id").isNull(), 1))).scalar()
     return (a.join(b_customers, "customer_id", "left_anti")
-            .crossJoin(F.broadcast(b_nulls)).filter(F.col("_nulls") == 0)
+            .filter(b_nulls == 0)
             .select("customer_id", "order_id", "order_year"))
 
 

@@ -98,11 +98,11 @@ FROM items"""
 @uses(SALES)
 def above_avg_sales_orders(items: DataFrame) -> DataFrame:
     """Share of items whose sales exceed the mean sales."""
-    avg = items.agg(money_mean(SALES).alias("_avg"))
-    return (items.crossJoin(F.broadcast(avg))
+    avg = items.agg(money_mean(SALES)).scalar()
+    return (items
             .agg(F.count(F.lit(1)).alias("total_orders"),
-                 count_where(money(SALES) > F.col("_avg")).alias("above_avg_orders"),
-                 F.first("_avg").alias("_avg"))
+                 count_where(money(SALES) > avg).alias("above_avg_orders"),
+                 F.max(avg).alias("_avg"))
             .select("total_orders", "above_avg_orders",
                     round_half_up(count_pct(F.col("above_avg_orders"), F.col("total_orders"))).alias("above_avg_pct"),
                     round_half_up(F.col("_avg")).alias("average_order_value")))
@@ -119,10 +119,10 @@ FROM items, a"""
 @uses(PROFIT)
 def above_avg_profit_orders(items: DataFrame) -> DataFrame:
     """Share of items whose profit exceeds the mean profit."""
-    avg = items.agg(money_mean(PROFIT).alias("_avg"))
-    return (items.crossJoin(F.broadcast(avg))
+    avg = items.agg(money_mean(PROFIT)).scalar()
+    return (items
             .agg(F.count(F.lit(1)).alias("total_orders"),
-                 sum_flag(money(PROFIT) > F.col("_avg")).cast("bigint").alias("above_avg_profit"))
+                 sum_flag(money(PROFIT) > avg).cast("bigint").alias("above_avg_profit"))
             .select("total_orders", "above_avg_profit",
                     round_half_up(count_pct(F.col("above_avg_profit"), F.col("total_orders"))).alias("above_avg_profit_pct")))
 
@@ -154,11 +154,11 @@ def top_decile_orders(items: DataFrame, q: float = 0.9) -> DataFrame:
     """Items at or above the exact q-th percentile of sales, their count and revenue share."""
     from orderlens.operators.quantiles import column_quantiles
 
-    thr = column_quantiles(items, [SALES], [q]).select(F.col("value").alias("_thr"))
-    return (items.crossJoin(F.broadcast(thr))
-            .agg(F.first("_thr").alias("threshold"),
-                 count_where(F.col(SALES) >= F.col("_thr")).alias("top_orders"),
-                 F.sum(F.when(F.col(SALES) >= F.col("_thr"), money(SALES))).alias("_top"),
+    thr = column_quantiles(items, [SALES], [q]).select("value").scalar()
+    return (items
+            .agg(F.max(thr).alias("threshold"),
+                 count_where(F.col(SALES) >= thr).alias("top_orders"),
+                 F.sum(F.when(F.col(SALES) >= thr, money(SALES))).alias("_top"),
                  money_sum(SALES).alias("_total"))
             .select(to_double(F.col("threshold")).alias("threshold"), "top_orders",
                     round_half_up(F.col("_top")).alias("top_revenue"),

@@ -92,9 +92,8 @@ def missing_report(df: DataFrame) -> DataFrame:
 
 def duplicate_count_of(df: DataFrame, table_name: str) -> DataFrame:
     """Total, distinct and repeated rows of one table (null equals null)."""
-    total = df.agg(F.count(F.lit(1)).alias("total_rows"))
-    distinct = df.distinct().agg(F.count(F.lit(1)).alias("distinct_rows"))
-    return (total.crossJoin(distinct)
+    distinct_rows = df.distinct().agg(F.count(F.lit(1))).scalar()
+    return (df.agg(F.count(F.lit(1)).alias("total_rows")).withColumn("distinct_rows", distinct_rows)
             .select(F.lit(table_name).alias("table_name"), "total_rows", "distinct_rows",
                     (F.col("total_rows") - F.col("distinct_rows")).alias("duplicate_rows"))
             .withColumn("duplicate_pct",
