@@ -37,7 +37,7 @@ def model(sf_dir):
 @pytest.fixture(scope="module")
 def its(spark, sf_dir):
     return items(spark, sf_dir, ["order_date_dateorders", "sales", "order_profit_per_order", "category_name",
-                                 "order_item_discount_rate"])
+                                 "order_item_discount_rate", "market"])
 
 
 def test_coefficients_match_numpy(its, model):
@@ -102,6 +102,25 @@ def test_by_category_equals_single_series_fit(spark, sf_dir, its):
     assert [r.forecast for r in rows] == pytest.approx([r.forecast for r in single])
 
 
+def test_by_market_equals_single_series_fit_for_every_market(spark, sf_dir, its):
+    con = duck(sf_dir)
+    markets = [r[0] for r in con.sql("SELECT DISTINCT market FROM order_items WHERE market IS NOT NULL").fetchall()]
+    out = forecast.forecast_by_market(its).toPandas()
+    expected = set()
+    for market in markets:
+        _, y, _, k, coef = numpy_model(con, f"AND market = '{market}'")
+        if len(y) - k == 0 or k < 4 or not np.all(np.isfinite(coef)):
+            continue
+        single = forecast.forecast_horizon(its.filter(F.col("market") == market)).orderBy("h").collect()
+        if not single:
+            continue
+        expected.add(market)
+        got = out[out.market == market].sort_values("h")
+        assert list(got.h) == [1, 2, 3] and set(got.n_train) == {k}
+        assert list(got.forecast) == pytest.approx([r.forecast for r in single])
+    assert expected and set(out.market) == expected
+
+
 def test_fit_is_null_without_a_unique_minimiser(spark):
     import datetime as dt
     rows = [(i, dt.datetime(2022, m, 1), 10.0 * m, 1.0) for i, m in enumerate([1, 2, 3, 4], start=1)]
