@@ -41,3 +41,17 @@ UNION ALL SELECT * FROM inc"""
 
 
 MERGE_EXPORT_INTO_ITEMS_SQL = _merge_sql()
+
+
+def _upsert_counts_sql() -> str:
+    from orderlens.sources.export import LOAD_EXPORT_TYPED_SQL
+    return f"""WITH inc AS (SELECT DISTINCT order_item_id FROM ({LOAD_EXPORT_TYPED_SQL})),
+cur AS (SELECT DISTINCT order_item_id FROM order_items)
+SELECT count(*) FILTER (WHERE c.order_item_id IS NOT NULL AND i.order_item_id IS NOT NULL) AS replaced,
+       count(*) FILTER (WHERE c.order_item_id IS NULL) AS inserted,
+       count(*) FILTER (WHERE i.order_item_id IS NULL) AS unchanged
+FROM cur c FULL JOIN inc i ON c.order_item_id = i.order_item_id"""
+
+
+# Replaced / inserted / unchanged key counts of upserting the good export rows.
+UPSERT_COUNTS_SQL = _upsert_counts_sql()

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import cleaning, merge, profiling
 from orderlens.operators.catalog import item_catalog_check as _catalog_check
+from orderlens.schema import ITEM_KEY
 from orderlens.sources import export
 from orderlens.sources.sinks import write_table
 from orderlens.sources.tables import (ORDER_EXPORT, ORDER_ITEMS, items, read_order_export, read_order_items,
@@ -94,6 +95,12 @@ def merge_export_into_items(spark: SparkSession, base_dir: str) -> DataFrame:
                               export.load_export_typed(read_order_export(spark, base_dir)))
 
 
+def export_upsert_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many order items the export upsert replaces, inserts and leaves unchanged."""
+    return merge.upsert_counts(read_order_items(spark, base_dir).select(ITEM_KEY),
+                               export.load_export_typed(read_order_export(spark, base_dir)).select(ITEM_KEY))
+
+
 def merge_export_job(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
     """Write the merged table, the upsert counts and the export quarantine under
     ``out_dir``. Inputs are never modified, so a stopped run is simply run again
