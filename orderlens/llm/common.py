@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +22,14 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def cut(df: DataFrame) -> DataFrame:
-    """Checkpoint ``df`` in the shared folder, so that later steps neither recompute it nor lose it."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint()
+    """Write ``df`` to a new table in the shared folder and read it back.
+
+    Later steps neither recompute it nor lose it with an executor. Unlike ``checkpoint()``, this runs
+    the last stage of ``df`` once, and later steps read only the columns that they need.
+    """
+    path = f"{shared_dir(df.sparkSession)}/{uuid4()}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def connected_components(links: DataFrame) -> DataFrame:
