@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,14 +23,29 @@ def shared_dir(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@contextmanager
+def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Session settings that hold inside a ``with`` block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def cut(df: DataFrame) -> DataFrame:
     """Write ``df`` to a new table in the shared folder and read it back.
 
     Later steps neither recompute it nor lose it with an executor. Unlike ``checkpoint()``, this runs
-    the last stage of ``df`` once, and later steps read only the columns that they need.
+    the last stage of ``df`` once, and later steps read only the columns that they need. What was
+    shuffled to make it is removed from the executors' disks at once.
     """
     path = f"{shared_dir(df.sparkSession)}/{uuid4()}"
-    df.write.parquet(path)
+    with settings(df.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

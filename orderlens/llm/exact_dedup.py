@@ -9,14 +9,13 @@ texts are compared before any of them is called a copy.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm.common import cut, shared_dir
+from orderlens.llm.common import cut, settings, shared_dir
 from orderlens.sources.tables import table_path
 
 #: Input that one micro-batch takes at most; a stopped run continues after the last full one.
@@ -37,18 +36,6 @@ def sha256(text: Column) -> Column:
     return F.sha2(text, 256)
 
 
-@contextmanager
-def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in values}
-    try:
-        for key, value in values.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-
 def _located(docs: DataFrame, digest: Callable[[Column], Column]) -> DataFrame:
     """Digest and content of each document, and ``rank``: the largest of equal documents stays. It ends with the content's file and row."""
     return docs.select(
@@ -72,7 +59,7 @@ def index_documents(spark: SparkSession, path: str, index_dir: str, digest: Call
     # A stream takes a single file only by a pattern, so the last letter is written as one.
     source = spark.readStream.schema(schema).option("maxBytesPerTrigger", BATCH_BYTES).parquet(f"{path[:-1]}[{path[-1]}]")
     found = _located(source, digest).groupBy("digest").agg(F.max("rank"), F.count("*"))
-    with _settings(spark, STATE_SETTINGS):
+    with settings(spark, STATE_SETTINGS):
         stream = found.writeStream.outputMode("update").format("noop").option("checkpointLocation", index_dir).trigger(availableNow=True)
         stream.start().awaitTermination()
         state = spark.read.format("statestore").load(index_dir)

@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.llm.common import cut
 from orderlens.sources.tables import read_table
 
 WINDOW = 50
@@ -108,9 +109,9 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
     anchored = texts.select("doc_id", F.inline(anchors("text")))
-    shared = in_several(anchored).groupBy("doc_id").agg(F.collect_list("at").alias("shared"))
+    shared = cut(in_several(anchored).groupBy("doc_id").agg(F.collect_list("at").alias("shared")))
     compared = texts.join(shared, "doc_id").select("doc_id", F.inline(windows("text", "shared")))
-    return in_several(compared).where("first < doc_id").groupBy("doc_id").agg(F.collect_list("at").alias("starts"))
+    return cut(in_several(compared).where("first < doc_id").groupBy("doc_id").agg(F.collect_list("at").alias("starts")))
 
 
 def _covered(starts: np.ndarray, count: int, window: int) -> np.ndarray:
