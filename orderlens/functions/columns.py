@@ -41,6 +41,21 @@ def ratio(num: Column, den: Column, scale: float = 1.0) -> Column:
     return F.try_divide(n, F.when(den != 0, den))
 
 
+def quotient(num: Column, den: Column, digits: int = 2, scale: int = 1) -> Column:
+    """num / den × scale, rounded half up once; null when den is 0 or null.
+
+    Both are counts or exact sums of money. The division runs on whole cents, as a
+    DECIMAL quotient would already be rounded to a few decimals.
+    """
+    def cents(c: Column) -> Column:
+        return (c.cast("decimal(36,2)") * F.lit(100).cast("decimal(3,0)")).cast("decimal(30,0)")
+
+    n, d = cents(num), cents(den)
+    doubled = F.abs(n) * F.lit(2 * scale * 10 ** digits).cast("decimal(8,0)")
+    units = F.call_function("div", doubled + F.abs(d), F.abs(d) * F.lit(2).cast("decimal(1,0)"))
+    return F.when(d != 0, F.when((n < 0) != (d < 0), -units).otherwise(units) / F.lit(10.0 ** digits))
+
+
 def count_pct(part: Column, whole: Column) -> Column:
     """part × 100 / whole for counts, exact (DECIMAL), null when whole is 0."""
     return F.try_divide(

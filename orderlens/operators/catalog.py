@@ -18,24 +18,14 @@ CATALOG_CHECKS = (
     ("product_price", "product_price"),
 )
 
-# A catalog at most this many rows is broadcast to the item scan; a larger one is
-# joined with a shuffle on product_card_id.
-BROADCAST_CATALOG_ROWS = 2_000_000
-
 
 @uses("product_card_id", *[i for i, _ in CATALOG_CHECKS])
-def item_catalog_check(items: DataFrame, catalog: DataFrame,
-                       broadcast_rows: int = BROADCAST_CATALOG_ROWS) -> DataFrame:
+def item_catalog_check(items: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row per failing item and check: unknown product, or an attribute that
     differs from the catalog (exact, null-safe comparison). Empty output passes.
-
-    The catalog is broadcast only after its row count is checked against
-    ``broadcast_rows``; otherwise the join shuffles both sides on the product key.
     """
     cat = catalog.select(F.col("product_card_id").alias("_cat_id"),
                          *[F.col(c).alias(f"_cat_{c}") for _, c in CATALOG_CHECKS])
-    if cat.count() <= broadcast_rows:
-        cat = F.broadcast(cat)
     j = items.join(cat, items["product_card_id"] == cat["_cat_id"], "left")
     unknown = F.col("_cat_id").isNull()
     checks = [F.struct(F.lit("unknown_product").alias("check"),

@@ -8,7 +8,7 @@ skewed join partition if one still occurs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.functions.columns import count_pct, round_half_up
@@ -27,11 +27,14 @@ def churned_customers(items: DataFrame, year_a: int = 2022, year_b: int = 2023)
     scalar subquery, and the membership test a plain
     left-anti join that needs no broadcast of the customer set.
     """
-    year = F.year(ORDER_DATE)
-    a = (items.filter(year == year_a)
-         .select("customer_id", "order_id", year.alias("order_year"))
+    def within(year: int) -> Column:  # a range of dates, which the Parquet scan can skip by
+        first, following = (F.lit(f"{y:04}-01-01").cast("timestamp_ntz") for y in (year, year + 1))
+        return (F.col(ORDER_DATE) >= first) & (F.col(ORDER_DATE) < following)
+
+    a = (items.filter(within(year_a))
+         .select("customer_id", "order_id", F.lit(year_a).alias("order_year"))
          .filter(F.col("customer_id").isNotNull()).distinct())
-    b_items = items.filter(year == year_b).select("customer_id")
+    b_items = items.filter(within(year_b)).select("customer_id")
     b_customers = b_items.filter(F.col("customer_id").isNotNull()).distinct()
     b_nulls = b_items.agg(F.count(F.when(F.col("customer_id").isNull(), 1))).scalar()
     return (a.join(b_customers, "customer_id", "left_anti")

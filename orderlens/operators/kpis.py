@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.functions.columns import (ci_equals, count_pct, count_where, money, money_mean,
-                                         money_sum, ratio, round_half_up, sum_flag, to_double)
+                                         money_sum, quotient, ratio, round_half_up, sum_flag, to_double)
 from orderlens.functions.features import delivery_gap, is_late
 from orderlens.operators import uses
 
@@ -66,7 +66,7 @@ def sql_money_mean(col: str, digits: int = 2) -> str:
 
 
 def _margin_pct(profit_sum, sales_sum, digits=2):
-    return round_half_up(ratio(profit_sum, sales_sum, 100.0), digits)
+    return quotient(profit_sum, sales_sum, digits, 100)
 
 
 # --------------------------------------------------------------------------- totals
@@ -250,8 +250,7 @@ def category_profit_per_order(items: DataFrame) -> DataFrame:
     return (items.groupBy("category_name")
             .agg(F.count(F.lit(1)).alias("total_orders"), money_sum(PROFIT).alias("_p"))
             .select("category_name", "total_orders",
-                    round_half_up(ratio(F.col("_p"), F.col("total_orders").cast("decimal(20,0)"), 100.0))
-                    .alias("profit_margin_pct")))
+                    quotient(F.col("_p"), F.col("total_orders"), 2, 100).alias("profit_margin_pct")))
 
 
 CATEGORY_PROFIT_PER_ORDER_SQL = f"""{ITEMS_CTE}
@@ -502,14 +501,14 @@ def _market_scorecard(items: DataFrame, late_literal: str) -> DataFrame:
     agg = (items.groupBy("market")
            .agg(F.count(F.lit(1)).alias("total_orders"), money_sum(SALES).alias("_s"),
                 money_mean(SALES).alias("_avg"), money_sum(PROFIT).alias("_p"),
-                F.avg(F.col("days_for_shipping_real").cast("decimal(20,0)")).alias("_days"),
+                quotient(F.sum("days_for_shipping_real"), F.count("days_for_shipping_real")).alias("_days"),
                 count_where(ci_equals(STATUS, late_literal)).alias("_late")))
     w = Window.orderBy(F.col("_s").desc_nulls_last())
     return agg.select("market", "total_orders",
                       round_half_up(F.col("_s")).alias("total_revenue"),
                       round_half_up(F.col("_avg")).alias("avg_revenue"),
                       round_half_up(F.col("_p")).alias("total_margin"),
-                      round_half_up(F.col("_days")).alias("avg_shipping_days"),
+                      F.col("_days").alias("avg_shipping_days"),
                       round_half_up(count_pct(F.col("_late"), F.col("total_orders"))).alias("late_rate_pct"),
                       F.rank().over(w).cast("int").alias("revenue_rank"))
 
@@ -718,8 +717,10 @@ def _discount_impact(items: DataFrame, as_written: bool) -> DataFrame:
     agg = (items.groupBy(_discount_bucket(F.col("order_item_discount_rate")).alias("discount_bucket"))
            .agg(F.count(F.lit(1)).alias("total_orders"), money_mean(SALES).alias("_avg_s"),
                 money_mean(PROFIT).alias("_avg_p"), money_sum(SALES).alias("_s"),
-                money_sum(PROFIT).alias("_p"), count_where(F.col(PROFIT) < 0).alias("loss_orders")))
-    margin = _margin_pct(F.col("_avg_p") if as_written else F.col("_p"), F.col("_s"))
+                money_sum(PROFIT).alias("_p"), F.count(PROFIT).cast("decimal(12,0)").alias("_n_p"),
+                count_where(F.col(PROFIT) < 0).alias("loss_orders")))
+    # The mean profit is the sum over the number of profits, which goes below the line.
+    margin = _margin_pct(F.col("_p"), F.col("_s") * F.col("_n_p") if as_written else F.col("_s"))
     return agg.select("discount_bucket", "total_orders",
                       round_half_up(F.col("_avg_s")).alias("avg_revenue"),
                       round_half_up(F.col("_avg_p")).alias("avg_profit"),

@@ -72,20 +72,9 @@ def discount_margin_sample(items: DataFrame, size: int = SAMPLE_SIZE, seed: int
     profit or loss zone.
 
     Every pair gets a key hashed from its item id and the seed, so the draw does not
-    depend on partitioning. A first filter keeps the pairs whose key falls in the
-    lowest ~3·size/n of the key range (about 3·size rows), and the ``size`` smallest
-    keys among them are taken; if the filter ever kept too few, all pairs are used.
+    depend on partitioning, and the ``size`` smallest keys are taken.
     """
-    pairs = discount_margin_pairs(items).withColumn("_key", F.xxhash64("order_item_id", F.lit(seed)))
-    n = pairs.count()
-    chosen = pairs
-    if n > size:
-        frac = min(1.0, 3.0 * size / n)
-        bound = int(-(2 ** 63) + frac * (2 ** 64))
-        if frac < 1.0:
-            candidates = pairs.filter(F.col("_key") < F.lit(bound))
-            if candidates.count() >= size:
-                chosen = candidates
-        chosen = chosen.orderBy("_key").limit(size)
+    key = F.xxhash64("order_item_id", F.lit(seed))
+    chosen = discount_margin_pairs(items).orderBy(key, "order_item_id").limit(size)
     return chosen.select("order_item_id", F.col("x").alias("discount_rate"), F.col("y").alias("margin_pct"),
                          F.when(F.col("y") < 0, "loss").otherwise("profit").alias("zone"))

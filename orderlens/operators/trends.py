@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlens.functions.columns import (ci_equals, count_pct, count_where, money_sum, ratio,
+from orderlens.functions.columns import (ci_equals, count_pct, count_where, money_sum, quotient, ratio,
                                          round_half_up, to_double)
 from orderlens.functions.features import is_late, month_name
 from orderlens.operators import uses
@@ -205,13 +205,13 @@ def yoy_delivery(items: DataFrame) -> DataFrame:
     ts = F.col(ORDER_DATE)
     agg = (_dated(items).groupBy(F.year(ts).alias("order_year"))
            .agg(F.count(F.lit(1)).alias("total_orders"),
-                F.avg(F.col("days_for_shipping_real").cast("decimal(20,0)")).alias("_days"),
+                quotient(F.sum("days_for_shipping_real"), F.count("days_for_shipping_real")).alias("_days"),
                 count_where(ci_equals(STATUS, "late delivery")).alias("_late")))
     agg = agg.withColumn("_rate", F.round(count_pct(F.col("_late"), F.col("total_orders")), 2))
     w = Window.orderBy("order_year")
     agg = agg.withColumn("_prev", F.lag("_rate").over(w))
     return agg.select("order_year", "total_orders",
-                      round_half_up(F.col("_days")).alias("avg_actual_days"),
+                      F.col("_days").alias("avg_actual_days"),
                       to_double(F.col("_rate")).alias("late_rate_pct"),
                       to_double(F.col("_prev")).alias("prev_year_late_rate"),
                       round_half_up(F.col("_rate") - F.col("_prev")).alias("late_rate_change"),

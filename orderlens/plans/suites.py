@@ -8,6 +8,7 @@ source. ``*_job`` variants write every report under an output directory.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -97,13 +98,11 @@ def run_reports(items: DataFrame, reports: dict[str, Callable]) -> dict[str, Dat
     return {name: op(items) for name, op in reports.items()}
 
 
-def _summary(spark: SparkSession, results: dict[str, DataFrame]) -> DataFrame:
-    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("report"), "rows")
+def _together(results: dict[str, DataFrame]) -> DataFrame:
+    """All rows of all reports: the report's name and the row as a JSON object, nulls included."""
+    parts = [df.select(F.lit(name).alias("report"), F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row"))
              for name, df in results.items()]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return functools.reduce(DataFrame.union, parts)
 
 
 def eda_reports(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
@@ -117,13 +116,13 @@ def sql_reports(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
 
 
 def eda_report_suite(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every exploratory report; returns (report, rows) for each."""
-    return _summary(spark, eda_reports(spark, base_dir))
+    """Every exploratory report; returns (report, row), each row as JSON."""
+    return _together(eda_reports(spark, base_dir))
 
 
 def sql_report_suite(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every SQL-style report; returns (report, rows) for each."""
-    return _summary(spark, sql_reports(spark, base_dir))
+    """Every SQL-style report; returns (report, row), each row as JSON."""
+    return _together(sql_reports(spark, base_dir))
 
 
 def write_reports(results: dict[str, DataFrame], base_dir: str, out_dir: str) -> dict[str, str]:
