@@ -29,7 +29,9 @@ SHINGLE_WORDS, MIN_OVERLAP = 5, 0.8
 #: Postings that share one upper bound.
 BLOCK = 16
 #: Items in one index. It is sent to every executor; more items take further passes over the documents.
-INDEX_ITEMS = 50_000
+INDEX_ITEMS = 10_000
+#: Parts of an index that a passage is checked against before it is searched.
+PARTS = 64
 
 _words = regex.compile(r"\w+")
 _sentence = regex.compile(r"[.!?\n]+")
@@ -79,24 +81,10 @@ class Index:
                 scores.append(weight / own)
         self.tops = [max(scores) for _, scores in self.postings]
         self.block_tops = [[max(scores[i : i + BLOCK]) for i in range(0, len(scores), BLOCK)] for _, scores in self.postings]
-        self._bound_common_words(len(bags))
-
-    def _bound_common_words(self, count: int) -> None:
-        """Split the words into common and rare ones.
-
-        ``slack`` is the most that common words add to any item's score, so a passage whose rare words
-        can't add the rest needs no search. The last entry of ``rare_tops`` stands for all other words.
-        """
-        added = np.zeros(count)
-        self.slack = 0.0
-        self.rare_tops = np.array([*self.tops, 0.0])
-        for term in sorted(range(len(self.postings)), key=lambda t: -len(self.postings[t][0])):
-            places, scores = self.postings[term]
-            added[places] += scores
-            if added.max() > self.min_score / 2:
-                break
-            self.slack = float(added.max())
-            self.rare_tops[term] = 0
+        # The most that each word adds to any item of each part; the last row stands for all other words.
+        self.part_tops = np.zeros((len(having) + 1, PARTS), np.float32)
+        for term, (places, scores) in enumerate(self.postings):
+            np.maximum.at(self.part_tops[term], np.array(places) * PARTS // len(bags), np.array(scores, np.float32))
 
     def search(self, terms: Iterable[int]) -> Iterator[tuple[int, float]]:
         """Every item, by its place, that scores ``min_score`` or more for the distinct ``terms``."""
@@ -150,13 +138,14 @@ class Index:
         sequence = words(text)
         other = len(self.terms)
         terms = np.fromiter((self.terms.get(w, other) for w in sequence), np.int64, len(sequence))
-        sums = np.concatenate([[0.0], np.cumsum(self.rare_tops[terms])])
         starts = np.arange(0, max(len(sequence) - self.longest, 1), max(self.longest, 1))
         ends = np.minimum(starts + 2 * self.longest, len(sequence))
         found: dict[int, tuple[float, float, float]] = {}
-        for i in np.flatnonzero(sums[ends] - sums[starts] >= self.min_score - self.slack - 1e-6):
-            held = None
-            for at, score in self.search(set(terms[starts[i] : ends[i]].tolist()) - {other}):
+        for i in range(len(starts)):
+            held, distinct = None, np.unique(terms[starts[i] : ends[i]])
+            if self.part_tops[distinct].sum(0).max() < self.min_score - 1e-4:  # no part holds an item that could reach it
+                continue
+            for at, score in self.search(distinct[distinct != other].tolist()):
                 held = held or {n: _sequences(sequence[starts[i] : ends[i]], n) for n in range(1, SHINGLE_WORDS + 1)}
                 overlaps = [sum(s in held[len(s)] for s in part) / len(part) for part in self.parts[at]]
                 if min(overlaps) >= MIN_OVERLAP:
