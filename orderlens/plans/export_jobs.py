@@ -6,13 +6,15 @@
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import cleaning, merge, profiling
 from orderlens.operators.catalog import item_catalog_check as _catalog_check
 from orderlens.schema import ITEM_KEY
-from orderlens.sources import export
-from orderlens.sources.sinks import write_table
+from orderlens.sources import csv_files, export
+from orderlens.sources.sinks import scratch_dir, write_table
 from orderlens.sources.tables import (ORDER_EXPORT, ORDER_ITEMS, items, read_order_export, read_order_items,
                                       read_product_catalog, table_path)
 
@@ -63,6 +65,17 @@ def clean_export(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean_export_steps(spark, base_dir)["clean"]
 
 
+def clean_export_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What cleaning the export did: missing values, dropped columns and repeated rows."""
+    return cleaning.cleaning_report(export.parse_export_keep_all(read_order_export(spark, base_dir)))
+
+
+def write_clean_csv(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the clean export as CSV to a new shared folder, and read it back from there."""
+    clean = clean_export(spark, base_dir)
+    return csv_files.read_csv(spark, csv_files.write_csv(clean, f"{scratch_dir(spark)}/{uuid4()}"), clean.schema)
+
+
 def validate_clean(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean_export_steps(spark, base_dir)["validation"]
 
@@ -101,10 +114,15 @@ def export_upsert_counts(spark: SparkSession, base_dir: str) -> DataFrame:
                                export.load_export_typed(read_order_export(spark, base_dir)).select(ITEM_KEY))
 
 
+def restated_months(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Months that change when the export is merged into the order items."""
+    return merge.restated_months(read_order_items(spark, base_dir), export.load_export_typed(read_order_export(spark, base_dir)))
+
+
 def merge_export_job(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
     """Write the merged table, the upsert counts and the export quarantine under
-    ``out_dir``. Inputs are never modified, so a stopped run is simply run again
-    and yields the same tables."""
+    ``out_dir``, which can be the base of the next merge. Inputs are never modified, so
+    a stopped run is simply run again and yields the same tables."""
     current = read_order_items(spark, base_dir)
     raw = read_order_export(spark, base_dir)
     incoming = export.load_export_typed(raw)
@@ -112,7 +130,7 @@ def merge_export_job(spark: SparkSession, base_dir: str, out_dir: str) -> dict[s
     inputs = [table_path(base_dir, ORDER_ITEMS), table_path(base_dir, ORDER_EXPORT)]
     root = out_dir.rstrip("/")
     return {
-        "order_items": write_table(merge.upsert_items(current, incoming), f"{root}/order_items", inputs),
+        "order_items": write_table(merge.upsert_items(current, incoming), table_path(root, ORDER_ITEMS), inputs),
         "counts": write_table(merge.upsert_counts(current, incoming), f"{root}/upsert_counts", inputs),
         "quarantine": write_table(quarantine, f"{root}/quarantine", inputs),
         "bad_rows_per_column": write_table(export.bad_rows_per_column(quarantine),

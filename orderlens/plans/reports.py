@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.functions.features import order_item_features as _features
-from orderlens.operators import churn, kpis, profiling, trends
-from orderlens.sources.tables import items, read_order_export, read_order_items
+from orderlens.operators import churn, customers, kpis, profiling, trends
+from orderlens.sources.tables import items, read_order_export, read_order_items, read_product_catalog
 
 
 def _run(op, spark: SparkSession, base_dir: str, **kwargs) -> DataFrame:
@@ -63,6 +63,9 @@ def moving_avg_3m_fixed(spark, base_dir): return _run(trends.moving_avg_3m_fixed
 def yoy_delivery(spark, base_dir): return _run(trends.yoy_delivery, spark, base_dir)
 def monthly_market_kpis(spark, base_dir): return _run(trends.monthly_market_kpis, spark, base_dir)
 
+def customer_rfm(spark, base_dir): return _run(customers.customer_rfm, spark, base_dir)
+def cross_sell_pairs(spark, base_dir):
+    return customers.cross_sell_pairs(read_order_items(spark, base_dir), read_product_catalog(spark, base_dir))
 def churned_customers(spark, base_dir): return _run(churn.churned_customers, spark, base_dir)
 def churn_by_year(spark, base_dir): return _run(churn.churn_by_year, spark, base_dir)
 

@@ -8,13 +8,21 @@ the same table. A job never overwrites one of its own inputs.
 
 from __future__ import annotations
 
+import os
+import tempfile
 from collections.abc import Iterable
+from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _same_path(a: str, b: str) -> bool:
-    return a.rstrip("/") == b.rstrip("/")
+    """Whether two paths name one place; ``/x``, ``file:/x`` and ``file:///y/../x`` do."""
+    def place(path: str) -> tuple[str, str, str]:
+        parts = urlsplit(path)
+        return parts.scheme or "file", parts.netloc, os.path.normpath(parts.path)
+
+    return place(a) == place(b)
 
 
 def write_table(df: DataFrame, path: str, inputs: Iterable[str] = (), partition_by: Iterable[str] = ()) -> str:
@@ -30,6 +38,14 @@ def write_table(df: DataFrame, path: str, inputs: Iterable[str] = (), partition_
     return path
 
 
+def scratch_dir(spark: SparkSession) -> str:
+    """The cluster's shared folder for intermediate data; a new temporary one where ``spark.checkpoint.dir`` is unset."""
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="orderlens-"))
+    return context.getCheckpointDir()
+
+
 def checkpoint_or_persist(df: DataFrame) -> DataFrame:
     """Cut the lineage of a table that several reports reuse.
 
