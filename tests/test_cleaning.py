@@ -20,6 +20,7 @@ def test_parse_rules(spark):
         ("one", "n/a", "not a date", "7"),
         ("6.0", "1e3", "2/30/2023 1:00", "300"),
         (None, None, None, None),
+        ("12\n", "1.5\n", "1/2/2021 5:07\n", "1\n"),
     ], "i string, d string, t string, b string")
     out = df.select(export.parse_text(F.col("i"), "bigint").alias("i"),
                     export.parse_text(F.col("d"), "double").alias("d"),
@@ -31,6 +32,7 @@ def test_parse_rules(spark):
         (None, None, None, 7),
         (None, None, None, None),
         (None, None, None, None),
+        (None, None, None, None),
     ]
 
 
