@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.functions.features import order_item_features as _features
-from orderlens.operators import churn, customers, kpis, profiling, trends
+from orderlens.operators import churn, customers, kpis, profiling, risk, trends
 from orderlens.sources.tables import items, read_order_export, read_order_items, read_product_catalog
 
 
@@ -72,6 +72,10 @@ def churn_by_year(spark, base_dir): return _run(churn.churn_by_year, spark, base
 
 # ------------------------------------------------------------------ profiling
 
+def late_delivery_risk_scores(spark, base_dir): return _run(risk.late_delivery_risk_scores, spark, base_dir)
+def late_delivery_risk_quality(spark, base_dir): return _run(risk.late_delivery_risk_quality, spark, base_dir)
+
+
 def schema_report(spark, base_dir):
     return profiling.schema_report({"order_items": read_order_items(spark, base_dir),
                                     "order_export": read_order_export(spark, base_dir)})
