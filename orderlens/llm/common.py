@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -14,11 +15,13 @@ from pyspark.sql import functions as F
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for intermediate data.
 
-    It is the one that ``spark.checkpoint.dir`` names. Where that is unset, as in a local
-    session, a new temporary folder takes its place.
+    It is the one that ``spark.checkpoint.dir`` names. Where that is unset, a local session gets a
+    new temporary folder; on a cluster that is an error, as executors don't see each other's disks.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
+        if not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="orderlens-"))
     return context.getCheckpointDir()
 
@@ -49,6 +52,29 @@ def cut(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+#: Cuts a text into its words, each with the white space before it. No token of the usual vocabularies spans two of them.
+spaced_words = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+").findall
+
+
+class Remembered(dict):
+    """What ``find`` returns for a text, kept until all that is kept takes more than ``limit`` bytes."""
+
+    def __init__(self, find: Callable[[str], bytes], limit: int = 64 << 20):
+        super().__init__()
+        self.find, self.limit, self.used = find, limit, 0
+
+    def __missing__(self, text: str) -> bytes:
+        found = self.find(text)
+        size = len(text) + len(found) + 200
+        if self.used + size > self.limit:
+            self.clear()
+            self.used = 0
+        self.used += size
+        self[text] = found
+        return found
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The connected component of every node that has a link.
 
