@@ -60,7 +60,7 @@ spaced_words = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+").findall
 class Remembered(dict):
     """What ``find`` returns for a text, kept until all that is kept takes more than ``limit`` bytes."""
 
-    def __init__(self, find: Callable[[str], bytes], limit: int = 64 << 20):
+    def __init__(self, find: Callable[[str], bytes], limit: int = 128 << 20):
         super().__init__()
         self.find, self.limit, self.used = find, limit, 0
 

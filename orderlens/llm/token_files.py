@@ -14,18 +14,22 @@ from __future__ import annotations
 
 import os
 import struct
+from array import array
 from collections.abc import Callable, Iterator
+from operator import attrgetter
 from uuid import uuid4
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyarrow.fs import FileSystem
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from orderlens.llm.byte_bpe import SPLIT_PATTERN, byte_letters
 from orderlens.llm.common import Remembered, cut, shared_dir, spaced_words
 from orderlens.sources.tables import read_table
 
@@ -114,23 +118,34 @@ class TokenFile:
 
 
 class Encoder:
-    """Encodes texts by a vocabulary of the tokenizers library; special tokens' strings are plain text."""
+    """Encodes texts by a byte-level BPE vocabulary of the tokenizers library; special tokens' strings are plain text.
+
+    The library sees each word once. Words of several parts that the vocabulary encodes separately, such as one
+    with a comma, are put together from these.
+    """
 
     def __init__(self, vocabulary: str):
-        self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.tokenizer.encode_special_tokens = True
-        self.bits = max(self.tokenizer.get_vocab_size() - 1, 1).bit_length()
-        self.known = Remembered(lambda word: np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes())
+        tokenizer = Tokenizer.from_str(vocabulary)
+        self.bits = max(tokenizer.get_vocab_size() - 1, 1).bit_length()
+        self.tokenize, self.letters = tokenizer.model.tokenize, dict(enumerate(byte_letters()))
+        self.split = regex.compile(SPLIT_PATTERN).findall
+        self.known = Remembered(self._word)
+
+    def _word(self, word: str) -> bytes:
+        if not word.removeprefix(" ").isalpha() and len(parts := self.split(word)) > 1:
+            return b"".join(map(self.known.__getitem__, parts))
+        tokens = self.tokenize(word.encode().decode("latin-1").translate(self.letters))
+        return array("I", map(attrgetter("id"), tokens)).tobytes()
 
     def encode(self, text: str) -> bytes:
-        """The ids of ``text`` as little-endian unsigned 32-bit numbers."""
+        """The ids of ``text`` as unsigned 32-bit numbers."""
         return b"".join(map(self.known.__getitem__, spaced_words(text)))
 
 
 def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int = END_ID) -> DataFrame:
     """Encode all ``docs``, write their ids into new files in ``folder``, and return the index.
 
-    ``vocabulary`` is the text of a JSON file of the tokenizers library. The index has one row
+    ``vocabulary`` is the text of a byte-level BPE vocabulary's JSON file. The index has one row
     ``(doc_id, part, file, begin, n_tokens)`` per document, with ``end_id`` counted. Files hold the documents in
     ascending order of ``doc_id``, and ``part`` numbers the files in that order. A null ``doc_id`` comes
     first; rows that share one are put in the order of a hash of their texts. A null or empty text has
@@ -148,7 +163,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
             begins, sizes = [], []
             for text in batch["text"]:
                 begins.append(writer.count)
-                writer.add(np.concatenate([np.frombuffer(encoder.encode(text.as_py() or ""), "<u4"), end]))
+                writer.add(np.concatenate([np.frombuffer(encoder.encode(text.as_py() or ""), np.uint32), end]))
                 sizes.append(writer.count - begins[-1])
             n = len(batch)
             yield pa.RecordBatch.from_arrays(
