@@ -12,12 +12,13 @@ documents. The rest are scored again in whole numbers, so results are exact.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import repeat
 from math import floor, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from orderlens.llm.common import cut
@@ -33,12 +34,12 @@ _LETTERS = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).l
 
 
 def terms_of(text: bytes | None) -> list[bytes]:
-    """Runs of ASCII letters, digits and characters beyond ASCII; A-Z are lower-cased."""
-    return (text or b"").translate(_LETTERS).split(b" ") if not text else [t for t in text.translate(_LETTERS).split(b" ") if t]
+    """Runs of ASCII letters, digits and characters beyond ASCII, with A-Z in lower case."""
+    return (text or b"").translate(_LETTERS).split()
 
 
 class Searches:
-    """A block of search texts: the number of each distinct term, and the terms of each text."""
+    """A block of search texts: a number for each distinct term, and the terms of each text."""
 
     def __init__(self, texts: list[tuple[int | None, set[bytes]]]):
         self.ids = [item for item, _ in texts]
@@ -47,7 +48,10 @@ class Searches:
 
 
 class Bucket:
-    """Documents of similar vector length, as rows of impacts and as postings of each term."""
+    """Documents of similar vector length, as rows of impacts and as postings of each term.
+
+    The terms and impacts of document ``i`` are those from ``ends[i]`` to ``ends[i + 1]``.
+    """
 
     def __init__(self, ids: np.ndarray, lengths: np.ndarray, ends: np.ndarray, terms: np.ndarray, impacts: np.ndarray, vocabulary: int):
         self.ids, self.lengths, self.longest = ids, lengths, lengths.max()
@@ -83,10 +87,10 @@ class Bucket:
         return np.add.reduceat(weight_of[self.terms[at]] * self.impacts[at], firsts)
 
 
-def _impact_rows(docs: DataFrame, searches: Searches) -> DataFrame:
+def _count_terms(docs: DataFrame, searches: Searches) -> DataFrame:
     """``(doc_id, n, terms, counts)``: how many terms a document has, and how often it has those that are searched for."""
     shared = docs.sparkSession.sparkContext.broadcast(searches.vocabulary)
-    lists = pa.struct([("n", pa.int64()), ("terms", pa.list_(pa.int32())), ("counts", pa.list_(pa.int32()))])
+    kind = pa.struct([("n", pa.int64()), ("terms", pa.list_(pa.int32())), ("counts", pa.list_(pa.int32()))])
 
     @F.arrow_udf("struct<n:bigint,terms:array<int>,counts:array<int>>")
     def count(texts: pa.Array) -> pa.Array:
@@ -96,52 +100,64 @@ def _impact_rows(docs: DataFrame, searches: Searches) -> DataFrame:
             found, counts = np.unique(np.fromiter(map(number, words, repeat(-1)), np.int32, len(words)), return_counts=True)
             known = found >= 0
             rows.append({"n": len(words), "terms": found[known], "counts": counts[known].astype(np.int32)})
-        return pa.array(rows, lists)
+        return pa.array(rows, kind)
 
-    return docs.select("doc_id", count(F.col("text").cast("binary")).alias("found")).select("doc_id", "found.*")
+    return docs.select(F.col("doc_id").cast("bigint"), count(F.col("text").cast("binary")).alias("found")).select("doc_id", "found.*")
 
 
 def _weights(counted: DataFrame, documents: int, size: int) -> np.ndarray:
-    """The weight of every term of the vocabulary; rare terms weigh more."""
+    """The weight of every term of the vocabulary; rare ones weigh more."""
     having = np.zeros(size, np.int64)
     for term, rows in counted.select(F.explode("terms").alias("term")).groupBy("term").count().collect():
         having[term] = rows
     return np.array([floor(1000 * log((2 * documents + 2) / (2 * df + 1))) for df in having.tolist()], np.int64)
 
 
-def _search(vectors: DataFrame, searches: Searches, weights: np.ndarray, least: dict[int | None, int], top: int) -> DataFrame:
-    """The ``top`` documents of each task for each search text, without those that score less than ``least`` says."""
+def _vectors(counted: DataFrame, documents: int, total: int) -> DataFrame:
+    """``(doc_id, terms, impacts, length, bucket)``, the longest vectors first; ``total`` is the number of terms of all documents."""
+
+    @F.arrow_udf("struct<impacts:array<int>,length:double>")
+    def weigh(sizes: pa.Array, counts: pa.Array) -> pa.Array:
+        ends = counts.offsets.to_numpy() - counts.offsets[0].as_py()
+        of = np.repeat(np.arange(len(counts)), np.diff(ends))
+        relative = np.array([50 + 50 * n * documents // total for n in sizes.to_pylist()], np.int64)
+        times = counts.flatten().to_numpy().astype(np.int64)
+        impacts = 1_000_000_000 * times // (1000 * times + 20 * relative[of])
+        lengths = np.sqrt(np.bincount(of, impacts.astype(float) ** 2, len(counts)))
+        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(ends, impacts.astype(np.int32)), lengths], ["impacts", "length"])
+
+    found = counted.where("doc_id IS NOT NULL AND size(terms) > 0").select("doc_id", "terms", weigh("n", "counts").alias("found"))
+    found = found.select("doc_id", "terms", "found.*").orderBy(F.desc("length"), F.xxhash64("doc_id"))
+    return found.withColumn("bucket", F.spark_partition_id())
+
+
+def _best(vectors: DataFrame, searches: Searches, weights: np.ndarray, least: dict[int | None, int], top: int) -> DataFrame:
+    """``(item_id, doc_id, score, rank)`` of the ``top`` documents for each search text, if they score what ``least`` says or more."""
     queries = []
     for item, terms in zip(searches.ids, searches.terms):
         terms = terms[np.argsort(-weights[terms], kind="stable")]
-        queries.append((item, terms, weights[terms], least.get(item, 0)))
+        queries.append((item, terms, weights[terms], least.get(item, 1)))
     shared = vectors.sparkSession.sparkContext.broadcast((queries, len(weights)))
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        queries, size = shared.value
-        weight_of = np.zeros(size, np.int64)
+        queries, vocabulary = shared.value
+        weight_of = np.zeros(vocabulary, np.int64)
         best = [(np.empty(0, np.int64), np.empty(0, np.int64))] * len(queries)  # scores and documents
-        for batch in batches:
-            if not len(batch):
-                continue
-            terms, impacts = batch["terms"], batch["impacts"]
-            ends = terms.offsets.to_numpy().astype(np.int64)
-            bucket = Bucket(
-                batch["doc_id"].to_numpy(), batch["length"].to_numpy(), ends - ends[0], terms.flatten().to_numpy(), impacts.flatten().to_numpy().astype(np.int64), size
-            )
+        for batch in filter(len, batches):
+            ends = batch["terms"].offsets.to_numpy().astype(np.int64)
+            terms, impacts = (batch[c].flatten().to_numpy().astype(np.int64) for c in ("terms", "impacts"))
+            bucket = Bucket(batch["doc_id"].to_numpy(), batch["length"].to_numpy(), ends - ends[0], terms, impacts, vocabulary)
             for i, (_, terms, weights, least) in enumerate(queries):
                 scores, ids = best[i]
                 least = max(least, int(scores[-1])) if len(scores) == top else least
                 found = bucket.candidates(terms, weights.astype(float), least)
-                if not len(found):
-                    continue
-                weight_of[terms] = weights
-                new = bucket.scores(found, weight_of)
-                weight_of[terms] = 0
-                good = new >= max(least, 1)
-                scores, ids = np.concatenate([scores, new[good]]), np.concatenate([ids, bucket.ids[found[good]]])
-                order = np.lexsort((ids, -scores))[:top]
-                best[i] = scores[order], ids[order]
+                if len(found):
+                    weight_of[terms] = weights
+                    new = bucket.scores(found, weight_of)
+                    weight_of[terms] = 0
+                    scores, ids = np.concatenate([scores, new[new >= least]]), np.concatenate([ids, bucket.ids[found[new >= least]]])
+                    order = np.lexsort((ids, -scores))[:top]
+                    best[i] = scores[order], ids[order]
         for (item, *_), (scores, ids) in zip(queries, best):
             if len(ids):
                 yield pa.RecordBatch.from_arrays([pa.array([item] * len(ids), pa.int64()), pa.array(ids), pa.array(scores)], ["item_id", "doc_id", "score"])
@@ -151,11 +167,40 @@ def _search(vectors: DataFrame, searches: Searches, weights: np.ndarray, least:
     return found.withColumn("rank", place).where(F.col("rank") <= top)
 
 
-def _impact(count: Column, n: Column, documents: int, total: int) -> Column:
-    """What ``count`` occurrences of a term are worth in a document of ``n`` terms, in whole numbers."""
-    size = F.expr(f"50 + CAST(floor(CAST(50 AS DECIMAL(38,0)) * n * {documents} / {total}) AS BIGINT)")
-    return F.floor(count)
+def _blocks(items: DataFrame, most: int) -> Iterator[Searches]:
+    """The search texts in blocks of up to ``most`` terms."""
+    block, size = [], 0
+    for item, texts in items.groupBy(F.col("item_id").cast("bigint")).agg(F.collect_set("text")).toLocalIterator():
+        terms = {term for text in texts for term in terms_of(text.encode())}
+        if block and size + len(terms) > most:
+            yield Searches(block)
+            block, size = [], 0
+        if terms:
+            block.append((item, terms))
+            size += len(terms)
+    if block:
+        yield Searches(block)
 
 
 def rank_documents(docs: DataFrame, items: DataFrame, top: int = TOP, block_terms: int = BLOCK_TERMS) -> DataFrame:
-    raise NotImplementedError
+    """``(item_id, rank, doc_id, score)``: the ``top`` documents for each of ``items``, of equal ones those with the smallest ids.
+
+    ``items`` has the columns ``item_id`` and ``text``; rows that share an ``item_id`` are one search for all their
+    terms. Only documents that have a term of the search and score above 0 are returned. A null text has no terms. Rows without
+    a ``doc_id`` count in the term statistics and are never returned; rows that share one are ranked one by one.
+    """
+    found = [docs.sparkSession.createDataFrame([], "item_id bigint, rank int, doc_id bigint, score bigint")]
+    for searches in _blocks(items, block_terms):
+        counted = cut(_count_terms(docs, searches))
+        documents, total = counted.where("n > 0").agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(1))).first()
+        weights = _weights(counted, documents, len(searches.vocabulary))
+        vectors = cut(_vectors(counted, documents, total))
+        longest = _best(vectors.where("bucket = 0"), searches, weights, {}, top)
+        least = {row.item_id: row.score for row in longest.where(F.col("rank") == top).collect()}
+        found.append(_best(vectors, searches, weights, least, top).select("item_id", "rank", "doc_id", "score"))
+    return reduce(DataFrame.union, found)
+
+
+def best_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ``documents`` that match each text of ``benchmark`` best."""
+    return rank_documents(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"))
