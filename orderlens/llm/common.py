@@ -6,7 +6,6 @@ import re
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -61,13 +60,13 @@ spaced_words = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+").findall
 class Remembered(dict):
     """What ``find`` returns for a text, kept until all that is kept takes more than ``limit`` bytes."""
 
-    def __init__(self, find: Callable[[str], Any], limit: int = 128 << 20, size: Callable[[Any], int] = len):
+    def __init__(self, find: Callable[[str], bytes], limit: int):
         super().__init__()
-        self.find, self.limit, self.size, self.used = find, limit, size, 0
+        self.find, self.limit, self.used = find, limit, 0
 
-    def __missing__(self, text: str) -> Any:
+    def __missing__(self, text: str) -> bytes:
         found = self.find(text)
-        size = len(text) + self.size(found) + 200
+        size = len(text) + len(found) + 200
         if self.used + size > self.limit:
             self.clear()
             self.used = 0

@@ -6,8 +6,7 @@ documents have tell which token of one vocabulary stands for which of the other.
 
 A range of bytes has an open start, closed groups and an open end. Two neighbouring ranges make one of the same kind,
 in whatever order ranges are put together. So very long documents are cut into ranges of equal size, which
-different tasks encode and a tree of small groups joins. In other documents every word is closed, and its groups
-are worked out once for all places where it stands.
+different tasks encode and a tree of small groups joins.
 """
 
 from __future__ import annotations
@@ -15,9 +14,10 @@ from __future__ import annotations
 import os
 import pickle
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 from hashlib import sha256
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +26,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from orderlens.llm.byte_bpe import byte_letters
-from orderlens.llm.common import Remembered, cut, spaced_words
+from orderlens.llm.common import cut, spaced_words
 from orderlens.llm.token_files import Encoder
 from orderlens.sources.tables import read_table
 
@@ -40,42 +39,62 @@ FAN = 16
 PART_LINKS = 4_000_000
 #: Documents whose links a task holds at a time.
 STEP = 500
-
-Step = tuple[int, int]  # tokens of both that end at one byte, -1 for one that goes on
-Closed = tuple[bytes, bytes, int]  # groups, links as 64-bit numbers, tokens of the first
-Fragment = tuple[list[Step], Closed | None, list[Step]]  # open start, groups (None if nothing closes), open end
-NOTHING: Closed = (b"", b"", 0)
+#: What a task may take to keep the tokens of words, for each vocabulary.
+KNOWN_BYTES = 100 << 20
+
+#: Steps are rows of two tokens that end at the same byte, -1 for one that goes on.
+Steps = np.ndarray
+Closed = tuple[bytes, np.ndarray, int]  # groups, links as 64-bit numbers, tokens of the first
+Fragment = tuple[Steps, Closed | None, Steps]  # open start, groups (None if nothing closes), open end
+NO_STEPS = np.empty((0, 2), np.int64)
+NOTHING: Closed = (b"", np.empty(0, np.int64), 0)
 _COLUMNS = ["doc_id", "groups", "n_a", "n_b", "n_groups", "n_links", "a", "b", "times"]
 
 
-def close(steps: list[Step]) -> Closed:
+def merge(first: np.ndarray, first_ends: np.ndarray, second: np.ndarray, second_ends: np.ndarray) -> tuple[Steps, np.ndarray]:
+    """The steps of the tokens of two vocabularies and where they are, from where each token ends."""
+    ends = np.sort(np.concatenate([first_ends, second_ends]), kind="stable")
+    ends = ends[np.append(True, ends[1:] != ends[:-1])] if len(ends) else ends
+    steps = np.full((len(ends), 2), -1, np.int64)
+    steps[np.searchsorted(ends, first_ends), 0] = first
+    steps[np.searchsorted(ends, second_ends), 1] = second
+    return steps, ends
+
+
+def close(steps: Steps) -> Closed:
     """The groups and links of steps of which the last one closes a group."""
-    groups, first, second = [], [], []
-    for a, b in steps:
-        if a >= 0:
-            first.append(str(a))
-        if b >= 0:
-            second.append(str(b))
-            if a >= 0:
-                groups.append(f"{','.join(first)}|{','.join(second)}")
-                first, second = [], []
-    links, here_a, here_b = array("q"), -1, -1
-    for a, b in reversed(steps):  # a token covers all steps from its own back to the one before
-        here_a, here_b = a if a >= 0 else here_a, b if b >= 0 else here_b
-        links.append(here_a << 32 | here_b)
-    return ";".join(groups).encode(), links.tobytes(), sum(a >= 0 for a, _ in steps)
+    if not len(steps):
+        return NOTHING
+    held = steps >= 0
+    after = np.where(held, np.arange(len(steps))[:, None], len(steps))
+    after = np.minimum.accumulate(after[::-1])[::-1]  # a token covers all steps from its own back to the one before
+    links = steps[after[:, 0], 0] << 32 | steps[after[:, 1], 1]
+    group = np.cumsum(held.all(1)) - held.all(1)
+    place = np.concatenate([2 * group[held[:, 0]], 2 * group[held[:, 1]] + 1])
+    order = np.argsort(place, kind="stable")
+    place, ids = place[order], np.concatenate([steps[held[:, 0], 0], steps[held[:, 1], 1]])[order]
+    digits = len(str(ids.max()))
+    text = np.full((len(ids), digits + 1), ord(","), np.uint8)  # the digits of an id and what follows them
+    shown = np.ones(text.shape, bool)
+    left = ids.astype(np.uint32)
+    for i in range(digits - 1, -1, -1):
+        shown[:, i] = (left > 0) | (i == digits - 1)
+        left, text[:, i] = left // 10, left % 10 + ord("0")
+    last = np.append(place[1:] != place[:-1], True)
+    text[last, -1] = np.where(place[last] % 2, ord(";"), ord("|"))
+    return text[shown][:-1].tobytes(), links, int(held[:, 0].sum())
 
 
 def together(parts: list[Closed]) -> Closed:
     groups, links, counts = zip(*parts)
-    return b";".join(filter(None, groups)), b"".join(links), sum(counts)
+    return b";".join(filter(None, groups)), np.concatenate(links), sum(counts)
 
 
-def fragment(steps: list[Step]) -> Fragment:
+def fragment(steps: Steps) -> Fragment:
     """The fragment of a range of bytes from the steps in it."""
-    closing = [i for i, (a, b) in enumerate(steps) if a >= 0 and b >= 0]
-    if not closing:
-        return steps, None, []
+    closing = np.flatnonzero((steps >= 0).all(1))
+    if not len(closing):
+        return steps, None, NO_STEPS
     return steps[: closing[0] + 1], close(steps[closing[0] + 1 : closing[-1] + 1]), steps[closing[-1] + 1 :]
 
 
@@ -84,10 +103,11 @@ def join(left: Fragment | None, right: Fragment | None) -> Fragment | None:
     if left is None or right is None:
         return None
     if left[1] is None:
-        return left[0] + right[0], right[1], right[2]
+        return np.concatenate([left[0], right[0]]), right[1], right[2]
+    between = np.concatenate([left[2], right[0]])
     if right[1] is None:
-        return left[0], left[1], left[2] + right[0]
-    return left[0], together([left[1], close(left[2] + right[0]), right[1]]), right[2]
+        return left[0], left[1], between
+    return left[0], together([left[1], close(between), right[1]]), right[2]
 
 
 def ranges(text: bytes, size: int = RANGE_BYTES) -> list[tuple[bytes, int, int]]:
@@ -114,50 +134,50 @@ class Aligner:
     """Aligns a byte-level BPE vocabulary of the tokenizers library with a sentencepiece model, which puts a space before a text."""
 
     def __init__(self, first: str, second: bytes):
-        self.encoder, self.pieces = Encoder(first), SentencePieceProcessor(model_proto=second)
-        back = {letter: byte for byte, letter in enumerate(byte_letters())}
-        names = Tokenizer.from_str(first).get_vocab()
-        self.first_bytes = {i: bytes(back[c] for c in name) for name, i in names.items()}
+        self.encoder, self.pieces = Encoder(first, KNOWN_BYTES), SentencePieceProcessor(model_proto=second)
         name = self.pieces.id_to_piece
         self.second_bytes = [
             bytes([int(name(i)[1:-1], 16)]) if self.pieces.is_byte(i) else name(i).replace("▁", " ").encode() for i in range(self.pieces.get_piece_size())
         ]
-        self.known = Remembered(self._closed, size=lambda found: 2 * sum(map(len, found[:2])) if found else 0)
-
-    def steps(self, word: str) -> list[tuple[int, int, int]] | None:
-        """Where tokens of a word end, and which; None if the tokens aren't the word. White space must come first in it."""
-        places: dict[int, list[int]] = {}
-        first = np.frombuffer(self.encoder.encode(word), np.uint32).tolist()
-        second = self.pieces.encode("\n" + word)[2:]  # no piece has a line end, so the word is encoded as inside a text
-        for side, (ids, names) in enumerate(((first, self.first_bytes), (second, self.second_bytes))):
-            parts = [names[i] for i in ids]
-            if b"".join(parts) != word.encode():
-                return None
-            end = 0
-            for i, part in zip(ids, parts):
-                end += len(part)
-                places.setdefault(end, [-1, -1])[side] = i
-        return [(end, a, b) for end, (a, b) in sorted(places.items())]
-
-    def _closed(self, word: str) -> Closed | None:
-        steps = self.steps(word)
-        return close([(a, b) for _, a, b in steps]) if steps else None
-
-    def align(self, text: str) -> Closed | None:
-        """The groups and links of a whole text; None if its tokens don't give it back."""
-        found = list(map(self.known.__getitem__, spaced_words(" " + text))) if text else [NOTHING]
-        return None if None in found else together(found)
+        names = Tokenizer.from_str(first).get_vocab()
+        self.sizes = [np.zeros(max(names.values()) + 1, np.int64), np.array(list(map(len, self.second_bytes)))]
+        self.sizes[0][list(names.values())] = list(map(len, names))  # byte-level names have a letter for each byte
+        self.known: dict[str, bytes | None] = {}
+        self.used = 0
+
+    def _learn(self, words: Iterable[str]) -> None:
+        """Encode new words by the second vocabulary. White space comes first in each. One that its tokens don't give back has none."""
+        if self.used > KNOWN_BYTES:
+            self.known.clear()
+            self.used = 0
+        new = list({word for word in words if word not in self.known})
+        found = self.pieces.encode(["\n" + word for word in new], num_threads=1)  # no piece has a line end, so these are encoded as inside a text
+        for word, ids in zip(new, found):
+            same = b"".join(map(self.second_bytes.__getitem__, ids[2:])) == word.encode()
+            self.known[word] = array("I", ids[2:]).tobytes() if same else None
+            self.used += 200 + len(word) + 4 * len(ids)
+
+    def steps(self, texts: list[str]) -> Iterator[tuple[Steps, np.ndarray] | None]:
+        """The steps of each text and the bytes after which they are; None if its tokens don't give it back. A text begins with white space."""
+        rows = list(map(spaced_words, texts))
+        self._learn(chain.from_iterable(rows))
+        for row in rows:
+            second = list(map(self.known.__getitem__, row))
+            if None in second:
+                yield None
+                continue
+            ids = [np.frombuffer(b"".join(x), np.uint32) for x in (map(self.encoder.known.__getitem__, row), second)]
+            ends = [np.cumsum(sizes[x]) for sizes, x in zip(self.sizes, ids)]
+            yield merge(ids[0], ends[0], ids[1], ends[1])
+
+    def align(self, texts: list[str]) -> list[Closed | None]:
+        """The groups and links of whole texts; None for one that its tokens don't give back."""
+        return [found and close(found[0]) for found in self.steps([" " + text if text else "" for text in texts])]
 
     def range_fragment(self, words: str, before: int, size: int) -> Fragment | None:
         """The fragment of one of the ``ranges`` of a text."""
-        at, found = 0, []
-        for word in spaced_words(words):
-            steps = self.steps(word)
-            if steps is None:
-                return None
-            found += [(a, b) for end, a, b in steps if before < at + end <= before + size]
-            at += steps[-1][0]
-        return fragment(found)
+        found = next(self.steps([words]))
+        return found and fragment(found[0][(found[1] > before) & (found[1] <= before + size)])
 
 
 def _table(ids: pa.Array, found: list[Closed | None], of: Callable[[str], str]) -> pa.RecordBatch:
@@ -165,9 +185,9 @@ def _table(ids: pa.Array, found: list[Closed | None], of: Callable[[str], str])
     rows, links = [], []
     for closed in found:
         groups, pairs, n_a = closed or NOTHING
-        n_groups, n_links = groups.count(b"|"), len(pairs) // 8
+        n_groups, n_links = groups.count(b"|"), len(pairs)
         rows.append((of(groups.decode()) if groups else "", n_a, n_links + n_groups - n_a, n_groups, n_links))
-        links.append(np.unique(np.frombuffer(pairs, np.int64), return_counts=True))
+        links.append(np.unique(pairs, return_counts=True))
     ends = np.cumsum([0, *(len(pairs) for pairs, _ in links)], dtype=np.int32)
     pairs, times = (np.concatenate(column) for column in zip(*links))
     lists = [pa.ListArray.from_arrays(ends, column.astype(np.int32)) for column in (pairs >> 32, pairs & 0xFFFFFFFF, times)]
@@ -192,7 +212,7 @@ def align_documents(docs: DataFrame, first: str, second: bytes, of: Callable[[st
         for batch in batches:
             for i in range(0, len(batch), STEP):
                 part = batch.slice(i, STEP)
-                yield _table(part["doc_id"], [aligner.align(text.as_py() or "") for text in part["text"]], of)
+                yield _table(part["doc_id"], aligner.align([text.as_py() or "" for text in part["text"]]), of)
 
     texts, size = docs.select("doc_id", "text"), F.coalesce(F.octet_length("text"), F.lit(0))
     short = texts.where(size <= range_bytes).mapInArrow(align, schema)
@@ -221,7 +241,7 @@ def _align_by_ranges(docs: DataFrame, shared, of: Callable[[str], str], schema:
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(len(batch)):
-                whole = join(([], NOTHING, []), pickle.loads(batch["found"][i].as_py()))
+                whole = join((NO_STEPS, NOTHING, NO_STEPS), pickle.loads(batch["found"][i].as_py()))
                 yield _table(batch["doc_id"].slice(i, 1), [whole and whole[1]], of)
 
     numbered = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", split(F.col("text").cast("binary")).alias("parts"))

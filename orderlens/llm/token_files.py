@@ -124,12 +124,12 @@ class Encoder:
     with a comma, are put together from these.
     """
 
-    def __init__(self, vocabulary: str):
+    def __init__(self, vocabulary: str, known_bytes: int = 128 << 20):
         tokenizer = Tokenizer.from_str(vocabulary)
         self.bits = max(tokenizer.get_vocab_size() - 1, 1).bit_length()
         self.tokenize, self.letters = tokenizer.model.tokenize, dict(enumerate(byte_letters()))
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.known = Remembered(self._word)
+        self.known = Remembered(self._word, known_bytes)
 
     def _word(self, word: str) -> bytes:
         if not word.removeprefix(" ").isalpha() and len(parts := self.split(word)) > 1:

@@ -82,18 +82,18 @@ def test_alignments_equal_comparing_all_tokens(spark, files, range_bytes, part_l
 def test_ranges_can_be_joined_in_any_order(files):
     rng = random.Random(1)
     aligner = alignment.Aligner(*files)
-    whole = lambda parts: alignment.join(([], alignment.NOTHING, []), reduce(alignment.join, parts))
+    whole = lambda parts: alignment.join((alignment.NO_STEPS, alignment.NOTHING, alignment.NO_STEPS), reduce(alignment.join, parts))
     opened = 0
     for text in texts_of(rng, 60) + ["b" * 500, "漢" * 100 + " end"]:
         parts = [aligner.range_fragment(words.decode(), *rest) for words, *rest in alignment.ranges(text.encode(), rng.randint(1, 30))]
-        opened += sum(bool(part[2]) or part[1] is None for part in parts)
-        groups, links, n_a = aligner.align(text)
+        opened += sum(len(part[2]) > 0 or part[1] is None for part in parts)
+        [(groups, links, n_a)] = aligner.align([text])
         while len(parts) > 1:
             i = rng.randrange(len(parts) - 1)
             parts[i : i + 2] = [alignment.join(*parts[i : i + 2])]
         head, found, tail = whole(parts)
-        assert (head, found[0], found[2], tail) == ([], groups, n_a, [])
-        assert sorted(found[1][i : i + 8] for i in range(0, len(links), 8)) == sorted(links[i : i + 8] for i in range(0, len(links), 8))
+        assert (len(head), found[0], found[2], len(tail)) == (0, groups, n_a, 0)
+        assert sorted(found[1]) == sorted(links)
     assert opened > 30
 
 
