@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import base64
 import os
-from collections.abc import Iterable, Iterator
-from itertools import chain
+from array import array
+from collections.abc import Callable, Iterable, Iterator
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +23,14 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
+from orderlens.llm.common import Remembered, spaced_words
 from orderlens.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_50k.tiktoken"
 #: Cuts a text into the parts that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Distinct parts whose tokens a task keeps.
-KNOWN_PARTS = 200_000
+#: What a task may take to keep the tokens of words.
+KNOWN_BYTES = 64 << 20
 
 
 def byte_letters() -> list[str]:
@@ -62,74 +64,51 @@ def sentencepiece_model(tokens: Iterable[bytes]) -> bytes:
 
 
 class Codec:
-    """Encodes and decodes with one model. ``model`` is what ``sentencepiece_model`` returns."""
+    """Encodes and decodes with the tokens of a rank file, given with the model that ``sentencepiece_model`` makes of them."""
 
-    def __init__(self, model: bytes):
-        self.pieces = SentencePieceProcessor(model_proto=model)
+    def __init__(self, tokens: list[bytes], model: bytes):
+        self.tokens, self.pieces = tokens, SentencePieceProcessor(model_proto=model)
         self.letters = dict(enumerate(byte_letters()))
-        back = {letter: byte for byte, letter in self.letters.items()}
-        self.tokens = [bytes(back[c] for c in self.pieces.id_to_piece(i)) for i in range(self.pieces.get_piece_size() - 1)]
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.known: dict[str, list[int]] = {}
-
-    def encode(self, text: str) -> Iterator[int]:
-        parts = self.split(text)
-        new = [part for part in set(parts) if part not in self.known]
-        if len(self.known) > KNOWN_PARTS:
-            self.known.clear()
-            new = list(set(parts))
-        spelled = [part.encode().decode("latin-1").translate(self.letters) for part in new]
-        self.known.update(zip(new, self.pieces.encode(spelled, num_threads=1)))
-        return chain.from_iterable(map(self.known.__getitem__, parts))
-
-    def decode(self, ids: Iterable[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
-
-
-def encoded(text: Column, model: bytes) -> Column:
-    """The token ids of ``text``. A null or empty text has none."""
-    spark = SparkSession.getActiveSession()
-    shared = spark.sparkContext.broadcast(model)
-
-    @F.arrow_udf("array<int>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = Codec(shared.value)
-        for texts in batches:
-            rows = [np.fromiter(codec.encode(x.as_py() or ""), np.int32) for x in texts]
-            ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
-            yield pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *rows]))
+        self.known = Remembered(self._word, KNOWN_BYTES)
 
-    return encode(text)
+    def _word(self, word: str) -> bytes:
+        if not word.removeprefix(" ").isalpha() and len(parts := self.split(word)) > 1:
+            return b"".join(map(self.known.__getitem__, parts))
+        return array("I", self.pieces.encode(word.encode().decode("latin-1").translate(self.letters))).tobytes()
 
+    def encode(self, text: str) -> np.ndarray:
+        return np.frombuffer(b"".join(map(self.known.__getitem__, spaced_words(text))), np.uint32)
 
-def decoded(ids: Column, model: bytes) -> Column:
-    """The bytes that the token ids stand for; null for null."""
-    spark = SparkSession.getActiveSession()
-    shared = spark.sparkContext.broadcast(model)
+    def decode(self, ids: np.ndarray) -> bytes:
+        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
 
-    @F.arrow_udf("binary")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = Codec(shared.value)
-        for rows in batches:
-            yield pa.array([codec.decode(row.values.to_numpy()) if row.is_valid else None for row in rows], pa.binary())
 
-    return decode(ids)
+def _coded(text: Column, tokens: list[bytes], of: Callable[[np.ndarray, bytes], tuple], kind: str, fields: pa.StructType) -> Column:
+    """What ``of`` makes of the ids of ``text`` and the bytes read back from them. Both steps are one, so that only this leaves it."""
+    shared = SparkSession.getActiveSession().sparkContext.broadcast((tokens, sentencepiece_model(tokens)))
 
+    @F.arrow_udf(kind)
+    def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = Codec(*shared.value)
+        for texts in batches:
+            ids = (codec.encode(x.as_py() or "") for x in texts)
+            yield pa.array([dict(zip(fields.names, of(row, codec.decode(row)))) for row in ids], fields)
 
-def id_digest(ids: Column) -> Column:
-    """SHA-256 of token ids written as little-endian unsigned 32-bit integers."""
+    return code(text)
 
-    @F.arrow_udf("binary")
-    def packed(rows: pa.Array) -> pa.Array:
-        return pa.array([row.values.to_numpy().astype("<u4").tobytes() for row in rows], pa.binary())
 
-    return F.sha2(packed(ids), 256)
+def coded(text: Column, tokens: list[bytes]) -> Column:
+    """``(token_ids, decoded)`` of ``text``; ``decoded`` is read back from the ids. A null or empty text has none."""
+    fields = pa.struct([("token_ids", pa.list_(pa.int32())), ("decoded", pa.binary())])
+    return _coded(text, tokens, lambda ids, back: (ids.astype(np.int32), back), "struct<token_ids:array<int>,decoded:binary>", fields)
 
 
-def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
-    """One row ``(doc_id, token_ids, decoded)`` per row of ``docs``; ``decoded`` is read back from the tokens."""
-    ids = docs.select("doc_id", encoded(F.col("text"), model).alias("token_ids"))
-    return ids.withColumn("decoded", decoded(F.col("token_ids"), model))
+def digests(text: Column, tokens: list[bytes]) -> Column:
+    """``(n_tokens, ids_sha256, decoded_sha256)`` of what ``coded`` gives, the ids as little-endian unsigned 32-bit integers."""
+    fields = pa.struct([("n_tokens", pa.int64()), ("ids_sha256", pa.string()), ("decoded_sha256", pa.string())])
+    of = lambda ids, back: (len(ids), sha256(ids.astype("<u4").tobytes()).hexdigest(), sha256(back).hexdigest())
+    return _coded(text, tokens, of, "struct<n_tokens:bigint,ids_sha256:string,decoded_sha256:string>", fields)
 
 
 def document_tokens(spark: SparkSession, base_dir: str, vocabulary_dir: str | None = None) -> DataFrame:
@@ -137,11 +116,6 @@ def document_tokens(spark: SparkSession, base_dir: str, vocabulary_dir: str | No
 
     The vocabulary's folder defaults to the environment's ``TOKENIZER_DIR``.
     """
-    folder = vocabulary_dir or os.environ["TOKENIZER_DIR"]
-    model = sentencepiece_model(read_ranks(os.path.join(folder, RANK_FILE)))
-    return encode_documents(read_table(spark, base_dir, "documents"), model).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        id_digest(F.col("token_ids")).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    tokens = read_ranks(os.path.join(vocabulary_dir or os.environ["TOKENIZER_DIR"], RANK_FILE))
+    docs = read_table(spark, base_dir, "documents")
+    return docs.select("doc_id", digests(F.col("text"), tokens).alias("found")).select("doc_id", "found.*")

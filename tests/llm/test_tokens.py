@@ -1,15 +1,17 @@
 import base64
 import os
 import random
+from hashlib import sha256
 
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
 from orderlens.llm import byte_bpe, token_counts
 from tests.llm.helpers import documents
 
 FOLDER = os.environ["TOKENIZER_DIR"]
-TEXTS = [None, "", " ", "Hello  world's \n\n end ", "don't DON'T", "日本語 ñandú 😀😀 <|endoftext|>", "a" * 50_000, " " * 3000 + "x", "x\x00y\u0301 ½²", "1234567 $$$%%%&&&", "same", "same"]
+TEXTS = [None, "", " ", "Hello  world's \n\n end ", "don't DON'T", "日本語 ñandú 😀😀 <|endoftext|>", "a" * 50_000, " " * 3000 + "x", "x\x00y\u0301 ½²", "1234567 $$$%%%&&&", "'s 5's\n's\x1c  a\x85 \xa0  b",  "same", "same"]
 
 
 @pytest.fixture(scope="module")
@@ -22,15 +24,16 @@ def test_ids_equal_another_encoder_and_decode_to_the_text(spark, ranks):
     alphabet = "abcdefgh ETAOIN  \n\t'stre.,;éñß漢字1290🙂"
     texts = TEXTS + ["".join(rng.choices(alphabet, k=rng.randint(1, 400))) for _ in range(300)]
     other = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks={t: i for i, t in enumerate(ranks)}, special_tokens={})
-    rows = byte_bpe.encode_documents(documents(spark, texts), byte_bpe.sentencepiece_model(ranks)).collect()
-    assert {r.doc_id: (r.token_ids, bytes(r.decoded)) for r in rows} == {
-        i: (other.encode_ordinary(t or ""), (t or "").encode()) for i, t in enumerate(texts)
-    }
+    docs = documents(spark, texts)
+    rows = docs.select("doc_id", byte_bpe.coded(F.col("text"), ranks).alias("x"), byte_bpe.digests(F.col("text"), ranks).alias("y")).collect()
+    expected = {i: (other.encode_ordinary(t or ""), (t or "").encode()) for i, t in enumerate(texts)}
+    assert {r.doc_id: (r.x.token_ids, bytes(r.x.decoded)) for r in rows} == expected
+    packed = lambda ids: b"".join(i.to_bytes(4, "little") for i in ids)
+    assert {r.doc_id: tuple(r.y) for r in rows} == {i: (len(ids), sha256(packed(ids)).hexdigest(), sha256(text).hexdigest()) for i, (ids, text) in expected.items()}
 
 
 def test_every_token_that_is_one_part_encodes_to_itself(ranks):
-    codec = byte_bpe.Codec(byte_bpe.sentencepiece_model(ranks))
-    assert codec.tokens == ranks
+    codec = byte_bpe.Codec(ranks, byte_bpe.sentencepiece_model(ranks))
     for i, token in enumerate(ranks):
         text = token.decode(errors="replace")
         if "\ufffd" not in text and codec.split(text) == [text]:
