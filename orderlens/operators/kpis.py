@@ -152,16 +152,16 @@ FROM items"""
 @uses(SALES)
 def top_decile_orders(items: DataFrame, q: float = 0.9) -> DataFrame:
     """Items at or above the exact q-th percentile of sales, their count and revenue share."""
-    from orderlens.operators.quantiles import column_quantiles
-
-    thr = column_quantiles(items, [SALES], [q]).select("value").scalar()
-    return (items
-            .agg(F.max(thr).alias("threshold"),
-                 count_where(F.col(SALES) >= thr).alias("top_orders"),
-                 F.sum(F.when(F.col(SALES) >= thr, money(SALES))).alias("_top"),
-                 money_sum(SALES).alias("_total"))
-            .select(to_double(F.col("threshold")).alias("threshold"), "top_orders",
-                    round_half_up(F.col("_top")).alias("top_revenue"),
+    from orderlens.operators.quantiles import quantiles, value_counts
+
+    counts = value_counts(items, [SALES])
+    revenue = F.sum(money("value") * F.col("rows"))
+    above = F.col("value") >= F.col("threshold")
+    return (counts.join(quantiles(counts, "column_name", [q]).select("column_name", F.col("value").alias("threshold")), "column_name")
+            .groupBy("threshold")
+            .agg(F.sum(F.when(above, F.col("rows")).otherwise(0)).alias("top_orders"),
+                 F.sum(F.when(above, money("value") * F.col("rows"))).alias("_top"), revenue.alias("_total"))
+            .select("threshold", "top_orders", round_half_up(F.col("_top")).alias("top_revenue"),
                     round_half_up(F.col("_total")).alias("total_revenue"),
                     _margin_pct(F.col("_top"), F.col("_total")).alias("revenue_share_pct")))
 

@@ -19,7 +19,7 @@ from orderlens.functions.columns import count_pct, round_half_up
 from orderlens.functions.features import delivery_gap, profit_margin_pct
 from orderlens.operators import uses
 from orderlens.operators.kpis import ITEMS_CTE, sql_half_up
-from orderlens.operators.quantiles import clean_value, column_quantiles, pivot_quantiles
+from orderlens.operators.quantiles import moments, pivot_quantiles, quantiles, sample_std, value_counts
 
 # The five key metrics of the distribution reports, in report order.
 METRICS = ("sales", "order_profit_per_order", "profit_margin_pct", "days_for_shipping_real", "delivery_gap_days")
@@ -28,6 +28,8 @@ METRIC_SOURCE_COLUMNS = ("sales", "order_profit_per_order", "days_for_shipping_r
 # The categorical columns profiled by category_counts.
 CATEGORY_COLUMNS = ("shipping_mode", "customer_segment", "market", "delivery_status")
 
+# Bandwidths from a value beyond which its Gaussian kernel is zero in double precision.
+KERNEL_REACH = 38.7
 # Approximate percentiles reported by metric_quantiles_approx.
 APPROX_QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 
@@ -168,30 +170,17 @@ def numeric_columns(df: DataFrame) -> list[str]:
 def describe_numeric(items: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """count, mean, sample std, min, exact quartiles and max of every numeric column.
 
-    One wide aggregate (map-side partial, a single row per partition) gives the
-    moments and extremes of all columns and the value counts that size the
-    quartile brackets; the exact quartiles then take the sketch and bracket passes
-    of ``column_quantiles``. The collected row holds a few numbers per column.
+    All of them come from one table of distinct values, so ``items`` is read once. NaN counts as missing; a
+    column without values has a count of 0 and no statistics.
     """
     columns = list(columns) if columns is not None else numeric_columns(items)
-    stats = ("count", "mean", "std", "min", "max")
-    aggs = []
-    for i, c in enumerate(columns):
-        v = F.col(f"`{c}`").cast("double")
-        aggs += [F.count(v).alias(f"count{i}"), F.avg(v).alias(f"mean{i}"), F.stddev_samp(v).alias(f"std{i}"),
-                 F.min(v).alias(f"min{i}"), F.max(v).alias(f"max{i}"),
-                 F.count(clean_value(F.col(f"`{c}`"))).alias(f"ranked{i}")]
-    row = items.agg(*aggs).collect()[0]
-    spark = items.sparkSession
-    basic = spark.createDataFrame(
-        [(c, i, *[row[f"{st}{i}"] for st in stats]) for i, c in enumerate(columns)],
-        "column_name string, _pos int, count bigint, mean double, std double, min double, max double")
-    counts = {c: row[f"ranked{i}"] for i, c in enumerate(columns)}
-    quart = pivot_quantiles(column_quantiles(items, columns, [0.25, 0.5, 0.75], counts=counts), "column_name",
-                            [0.25, 0.5, 0.75], ["p25", "p50", "p75"])
-    return (basic.join(F.broadcast(quart), "column_name", "left")
+    counts = value_counts(items, columns)
+    quartiles = pivot_quantiles(quantiles(counts, "column_name", [0.25, 0.5, 0.75]), "column_name", [0.25, 0.5, 0.75], ["p25", "p50", "p75"])
+    names = items.sparkSession.createDataFrame([(i, c) for i, c in enumerate(columns)], "_pos int, column_name string")
+    return (names.join(moments(counts, "column_name"), "column_name", "left").join(quartiles, "column_name", "left")
             .orderBy("_pos")
-            .select("column_name", "count", "mean", "std", "min", "p25", "p50", "p75", "max"))
+            .select("column_name", F.coalesce("n", F.lit(0)).alias("count"), "mean", sample_std(F.col("n"), F.col("m2")).alias("std"),
+                    "min", "p25", "p50", "p75", "max"))
 
 
 def describe_numeric_sql(columns: Sequence[str]) -> str:
@@ -246,9 +235,9 @@ def metric_values(items: DataFrame) -> DataFrame:
     return _long(metric_frame(items), METRICS, name="metric").filter(F.col("value").isNotNull())
 
 
-def metric_quantiles(items: DataFrame, qs: Sequence[float]) -> DataFrame:
-    """Exact quantiles (metric, q, value, n) of the five key metrics."""
-    return column_quantiles(metric_frame(items), METRICS, qs, key="metric")
+def metric_counts(items: DataFrame) -> DataFrame:
+    """The distinct values of the five key metrics with their numbers of rows."""
+    return value_counts(metric_frame(items), METRICS, key="metric")
 
 
 def _metric_order():
@@ -273,15 +262,13 @@ m AS (SELECT * FROM mv WHERE value IS NOT NULL)"""
 def metric_distribution(items: DataFrame) -> DataFrame:
     """Mean, median, spread, range, bias-corrected skewness G1 and excess kurtosis G2
     of the key metrics, with a skew label."""
-    long = metric_values(items)
-    basic = long.groupBy("metric").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"), F.max("value").alias("max"),
-        F.skewness("value").alias("_g1"), F.kurtosis("value").alias("_g2"))
-    med = metric_quantiles(items, [0.5]).select("metric", F.col("value").alias("median"))
+    counts = metric_counts(items)
+    basic = moments(counts, "metric").withColumn("std", sample_std(F.col("n"), F.col("m2")))
+    med = quantiles(counts, "metric", [0.5]).select("metric", F.col("value").alias("median"))
     n = F.col("n").cast("double")
-    g1 = F.when(n > 2, F.col("_g1") * F.sqrt(n * (n - 1)) / (n - 2))
-    g2 = F.when(n > 3, ((n + 1) * F.col("_g2") + 6) * (n - 1) / ((n - 2) * (n - 3)))
+    spread = F.nullif(F.col("m2") / n, F.lit(0.0))
+    g1 = F.when(n > 2, F.col("m3") / n / F.pow(spread, F.lit(1.5)) * F.sqrt(n * (n - 1)) / (n - 2))
+    g2 = F.when(n > 3, ((n + 1) * (F.col("m4") / n / spread / spread - 3) + 6) * (n - 1) / ((n - 2) * (n - 3)))
     return (basic.join(med, "metric", "left")
             .select("metric", "n", "mean", "median", "std", "min", "max",
                     g1.alias("skewness"), g2.alias("kurtosis"))
@@ -342,22 +329,14 @@ def metric_histogram(items: DataFrame, bins: int = 30) -> DataFrame:
 @uses(*METRIC_SOURCE_COLUMNS)
 def metric_box_stats(items: DataFrame) -> DataFrame:
     """Quartiles, 1.5·IQR whiskers and outlier counts of the key metrics."""
-    long = metric_values(items)
-    q = pivot_quantiles(metric_quantiles(items, [0.25, 0.5, 0.75]), "metric", [0.25, 0.5, 0.75],
-                        ["q1", "median", "q3"])
+    counts = metric_counts(items)
+    q = pivot_quantiles(quantiles(counts, "metric", [0.25, 0.5, 0.75]), "metric", [0.25, 0.5, 0.75], ["q1", "median", "q3"])
     q = q.withColumn("iqr", F.col("q3") - F.col("q1"))
-    fences = long.join(F.broadcast(q), "metric").groupBy("metric").agg(
-        F.first("q1").alias("q1"), F.first("median").alias("median"), F.first("q3").alias("q3"),
-        F.first("iqr").alias("iqr"),
-        F.min(F.when(F.col("value") >= F.col("q1") - 1.5 * F.col("iqr"), F.col("value"))).alias("whisker_low"),
-        F.max(F.when(F.col("value") <= F.col("q3") + 1.5 * F.col("iqr"), F.col("value"))).alias("whisker_high"))
-    counts = long.join(F.broadcast(fences.select("metric", "whisker_low", "whisker_high")), "metric") \
-        .groupBy("metric").agg(
-            F.count(F.when(F.col("value") < F.col("whisker_low"), 1)).alias("outliers_low"),
-            F.count(F.when(F.col("value") > F.col("whisker_high"), 1)).alias("outliers_high"))
-    return (fences.join(counts, "metric")
-            .select("metric", "q1", "median", "q3", "iqr", "whisker_low", "whisker_high",
-                    "outliers_low", "outliers_high")
+    value, rows = F.col("value"), F.col("rows")
+    low, high = value < F.col("q1") - 1.5 * F.col("iqr"), value > F.col("q3") + 1.5 * F.col("iqr")
+    return (counts.join(q, "metric").groupBy("metric", "q1", "median", "q3", "iqr")
+            .agg(F.min(F.when(~low, value)).alias("whisker_low"), F.max(F.when(~high, value)).alias("whisker_high"),
+                 F.sum(F.when(low, rows).otherwise(0)).alias("outliers_low"), F.sum(F.when(high, rows).otherwise(0)).alias("outliers_high"))
             .orderBy(_metric_order()))
 
 
@@ -380,31 +359,25 @@ def metric_kde(items: DataFrame, points: int = 200) -> DataFrame:
     """Gaussian kernel density of each key metric on a fixed grid (Scott bandwidth
     h = s·n^(−1/5), grid from min − 3h to max + 3h).
 
-    Exact: values are first reduced to (value, count) pairs, and every pair
-    contributes to every grid point through an ``explode`` of the grid indices;
-    the work grows with distinct values × points, never with pairs of rows.
+    Exact: each distinct value adds to the grid points that are near enough for its kernel to be above
+    zero in double precision. The work grows with the distinct values, never with pairs of rows.
     """
-    long = metric_values(items)
-    stats = (long.groupBy("metric").agg(F.count(F.lit(1)).alias("_n"), F.stddev_samp("value").alias("_s"),
-                                        F.min("value").alias("_mn"), F.max("value").alias("_mx"))
-             .filter((F.col("_n") >= 2) & (F.col("_s") > 0))
-             .withColumn("_h", F.col("_s") * F.pow(F.col("_n").cast("double"), -0.2))
-             .withColumn("_g0", F.col("_mn") - 3 * F.col("_h"))
-             .withColumn("_g1", F.col("_mx") + 3 * F.col("_h")))
-    counts = long.groupBy("metric", "value").agg(F.count(F.lit(1)).alias("_c"))
-    step = (F.col("_g1") - F.col("_g0")) / (points - 1)
-    grid_x = F.when(F.col("point") == points, F.col("_g1")).otherwise(F.col("_g0") + (F.col("point") - 1) * step)
-    contrib = (counts.join(F.broadcast(stats), "metric")
-               .select("metric", "value", "_c", "_n", "_h", "_g0", "_g1",
-                       F.explode(F.sequence(F.lit(1), F.lit(points))).alias("point"))
-               .withColumn("x", grid_x)
-               .groupBy("metric", "point")
-               .agg(F.first("x").alias("x"),
-                    F.sum(F.col("_c") * F.exp(-F.pow(F.col("x") - F.col("value"), 2) / (2 * F.col("_h") ** 2)))
-                    .alias("_k"),
-                    F.first("_n").alias("_n"), F.first("_h").alias("_h")))
-    norm = F.col("_n") * F.col("_h") * math.sqrt(2 * math.pi)
-    return (contrib.select("metric", F.col("point").cast("int"), "x", (F.col("_k") / norm).alias("density"))
+    counts = metric_counts(items)
+    spread = sample_std(F.col("n"), F.col("m2"))
+    stats = (moments(counts, "metric").filter(spread > 0)
+             .withColumn("_h", spread * F.pow(F.col("n").cast("double"), -0.2))
+             .select("metric", "n", "_h", (F.col("min") - 3 * F.col("_h")).alias("_g0"), (F.col("max") + 3 * F.col("_h")).alias("_g1"))
+             .withColumn("_step", (F.col("_g1") - F.col("_g0")) / (points - 1)))
+    grid = stats.withColumn("point", F.explode(F.sequence(F.lit(1), F.lit(points))))
+    x = F.when(F.col("point") == points, F.col("_g1")).otherwise(F.col("_g0") + (F.col("point") - 1) * F.col("_step"))
+    place = lambda value: (value - F.col("_g0")) / F.col("_step") + 1
+    first = F.greatest(F.ceil(place(F.col("value") - KERNEL_REACH * F.col("_h"))), F.lit(1)).cast("int")
+    last = F.least(F.floor(place(F.col("value") + KERNEL_REACH * F.col("_h"))), F.lit(points)).cast("int")
+    added = (counts.join(stats, "metric").withColumn("point", F.explode(F.sequence(first, last)))
+             .groupBy("metric", "point").agg(F.sum(F.col("rows") * F.exp(-F.pow((x - F.col("value")) / F.col("_h"), F.lit(2)) / 2)).alias("_k")))
+    density = F.coalesce("_k", F.lit(0.0)) / (F.col("n") * F.col("_h") * math.sqrt(2 * math.pi))
+    return (grid.join(added, ["metric", "point"], "left")
+            .select("metric", "point", x.alias("x"), density.alias("density"))
             .orderBy(_metric_order(), "point"))
 
 

@@ -4,10 +4,11 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from orderlens.operators import profiling
-from orderlens.operators.quantiles import exact_quantiles
+from orderlens.operators.quantiles import exact_quantiles, long_value_counts, quantiles
 from orderlens.sources.tables import items
 
 
@@ -33,8 +34,7 @@ def test_exact_quantiles_match_numpy(spark):
             assert got[(k, q)] == pytest.approx(float(np.percentile(arr, q * 100)), rel=1e-12, abs=1e-9), (k, q)
 
 
-def test_exact_quantiles_narrow_wide_brackets(spark):
-    # A coarse sketch and a tiny bracket limit force the narrowing rounds.
+def test_exact_quantiles_over_many_small_parts(spark):
     rng = np.random.default_rng(11)
     data = {
         "wide": list(rng.normal(100, 30, 4000).round(3)),
@@ -42,8 +42,9 @@ def test_exact_quantiles_narrow_wide_brackets(spark):
         "skew": list(np.exp(rng.normal(0, 2, 3000))),
     }
     qs = [0.0, 0.01, 0.25, 0.5, 0.75, 0.99, 1.0]
-    df = _long(spark, data)
-    got = {(r.k, r.q): r.value for r in exact_quantiles(df, "k", "v", qs, accuracy=40, max_bracket=8).collect()}
+    counts = long_value_counts(_long(spark, data), "k", "v")
+    counts = counts.withColumn("part", F.floor(F.row_number().over(Window.partitionBy("k").orderBy("value")) / 7))
+    got = {(r.k, r.q): r.value for r in quantiles(counts, "k", qs).collect()}
     for k, vs in data.items():
         arr = np.array(vs)
         for q in qs:

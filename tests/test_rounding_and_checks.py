@@ -35,10 +35,10 @@ def test_catalog_check_reports_unknown_products_and_changed_prices(spark):
     assert rows == [(2, 8, "product_price"), (3, 9, "unknown_product")]
 
 
-def test_a_missed_rank_is_an_error(spark, monkeypatch):
-    monkeypatch.setattr(quantiles, "_bracket_counts", lambda df, value_of, brackets: [(10**6, 5)] * len(brackets))
+def test_a_missed_rank_is_an_error(spark):
+    counts = spark.createDataFrame([("a", 1.0, 1, 0), ("a", None, 9, 0)], "k string, value double, rows long, part int")
     with pytest.raises(PySparkException, match="no value at the rank"):
-        quantiles.column_quantiles(spark.range(100), ["id"], [0.5]).collect()
+        quantiles.quantiles(counts, "k", [0.5]).collect()
 
 
 def test_suites_hold_the_rows_of_each_report(spark, sf_dir):
