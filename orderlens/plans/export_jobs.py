@@ -1,7 +1,7 @@
 """Jobs over the raw text export: loading, type coercion, cleaning and merging.
 
-``clean_export_job`` and ``merge_export_job`` write their tables; the functions of
-``(spark, base_dir)`` return the same results as DataFrames.
+``clean_export_job`` and ``merge_export_job`` write their tables as a new version of an output folder. The functions of
+``(spark, base_dir)`` return their results as DataFrames; those of the two jobs run them in the shared folder.
 """
 
 from __future__ import annotations
@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.operators import cleaning, merge, profiling
 from orderlens.operators.catalog import item_catalog_check as _catalog_check
-from orderlens.schema import ITEM_KEY
+from orderlens.functions.features import order_item_features
+from orderlens.schema import FEATURE_NAMES, ITEM_KEY, ITEM_NAMES
 from orderlens.sources import csv_files, export
-from orderlens.sources.sinks import scratch_dir, write_table
-from orderlens.sources.tables import (ORDER_EXPORT, ORDER_ITEMS, items, read_order_export, read_order_items,
+from orderlens.sources.sinks import new_version, scratch_dir, write_table
+from orderlens.sources.tables import (ORDER_ITEMS, items, read_order_export, read_order_items,
                                       read_product_catalog, table_path)
 
 
@@ -53,11 +54,9 @@ def drop_duplicate_rows_report(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def clean_export_steps(spark: SparkSession, base_dir: str) -> dict[str, DataFrame]:
-    """The clean table of the export and the reports of every cleaning step."""
-    typed = export.parse_export_keep_all(read_order_export(spark, base_dir))
-    out = cleaning.clean_order_items(typed)
-    out["validation"] = cleaning.validate_clean(out["clean"])
-    return out
+    """The tables of ``clean_export_job``, written to a new shared folder and read from there."""
+    written = clean_export_job(spark, base_dir, f"{scratch_dir(spark)}/{uuid4()}")
+    return {name: read_clean(spark, path) if name == "clean" else spark.read.parquet(path) for name, path in written.items()}
 
 
 def clean_export(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -81,21 +80,31 @@ def validate_clean(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def dtype_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
-    return profiling.dtype_histogram({"raw": read_order_export(spark, base_dir),
-                                      "clean": clean_export(spark, base_dir)})
+    """Columns of each type before and after cleaning. Only the sparse columns take a look at the data."""
+    raw = read_order_export(spark, base_dir)
+    kept, _ = cleaning.drop_sparse_columns(export.parse_export_keep_all(raw))
+    return profiling.dtype_histogram({"raw": raw, "clean": order_item_features(kept)})
+
+
+def read_clean(spark: SparkSession, path: str) -> DataFrame:
+    """A written clean table, with its columns in the order of the order items and their features."""
+    table = spark.read.parquet(path)
+    return table.select(*(c for c in (*ITEM_NAMES, *FEATURE_NAMES) if c in table.columns))
 
 
 def clean_export_job(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
-    """Clean the export and write the clean table (partitioned by order year) and
-    every step report under ``out_dir``. Returns the written paths."""
-    steps = clean_export_steps(spark, base_dir)
-    inputs = [table_path(base_dir, ORDER_EXPORT)]
-    written = {}
-    for name, df in steps.items():
-        path = f"{out_dir.rstrip('/')}/{name}"
-        parts = ["order_year"] if name == "clean" else []
-        written[name] = write_table(df, path, inputs, parts)
-    return written
+    """Clean the export, and write the clean table (partitioned by order year) and a report of every step.
+
+    The table is written first; what counts and checks it reads the written one. Returns the paths in the new
+    version of ``out_dir``.
+    """
+    typed = export.parse_export_keep_all(read_order_export(spark, base_dir))
+    steps = cleaning.clean_order_items(typed)
+    with new_version(spark, out_dir) as folder:
+        written = {"clean": write_table(steps.pop("clean"), f"{folder}/clean", ["order_year"])}
+        clean = read_clean(spark, written["clean"])
+        steps |= {"duplicates": cleaning.duplicate_report(typed, clean), "validation": cleaning.validate_clean(clean)}
+        return written | {name: write_table(df, f"{folder}/{name}") for name, df in steps.items()}
 
 
 def item_catalog_check(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -103,9 +112,8 @@ def item_catalog_check(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def merge_export_into_items(spark: SparkSession, base_dir: str) -> DataFrame:
-    """order_items with the good export rows upserted by order_item_id."""
-    return merge.upsert_items(read_order_items(spark, base_dir),
-                              export.load_export_typed(read_order_export(spark, base_dir)))
+    """order_items with the good export rows upserted by order_item_id, as ``merge_export_job`` writes them."""
+    return spark.read.parquet(merge_export_job(spark, base_dir, f"{scratch_dir(spark)}/{uuid4()}")["order_items"])
 
 
 def export_upsert_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -120,19 +128,18 @@ def restated_months(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def merge_export_job(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
-    """Write the merged table, the upsert counts and the export quarantine under
-    ``out_dir``, which can be the base of the next merge. Inputs are never modified, so
-    a stopped run is simply run again and yields the same tables."""
+    """Write the merged table, the upsert counts and the export quarantine as a new version of ``out_dir``.
+
+    The version's folder can be the base of the next merge. A stopped run is simply run again and yields the same tables.
+    """
     current = read_order_items(spark, base_dir)
     raw = read_order_export(spark, base_dir)
     incoming = export.load_export_typed(raw)
-    quarantine = export.export_quarantine(raw)
-    inputs = [table_path(base_dir, ORDER_ITEMS), table_path(base_dir, ORDER_EXPORT)]
-    root = out_dir.rstrip("/")
-    return {
-        "order_items": write_table(merge.upsert_items(current, incoming), table_path(root, ORDER_ITEMS), inputs),
-        "counts": write_table(merge.upsert_counts(current, incoming), f"{root}/upsert_counts", inputs),
-        "quarantine": write_table(quarantine, f"{root}/quarantine", inputs),
-        "bad_rows_per_column": write_table(export.bad_rows_per_column(quarantine),
-                                           f"{root}/bad_rows_per_column", inputs),
-    }
+    with new_version(spark, out_dir) as folder:
+        quarantine = write_table(export.export_quarantine(raw), f"{folder}/quarantine")
+        return {
+            "order_items": write_table(merge.upsert_items(current, incoming), table_path(folder, ORDER_ITEMS)),
+            "counts": write_table(merge.upsert_counts(current, incoming), f"{folder}/upsert_counts"),
+            "quarantine": quarantine,
+            "bad_rows_per_column": write_table(export.bad_rows_per_column(spark.read.parquet(quarantine)), f"{folder}/bad_rows_per_column"),
+        }

@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.operators import churn, kpis, profiling, stats, trends
-from orderlens.sources.sinks import checkpoint_or_persist, write_table
-from orderlens.sources.tables import ORDER_ITEMS, read_order_items, table_path, unique_items
+from orderlens.sources.sinks import checkpoint_or_persist, new_version, write_table
+from orderlens.sources.tables import read_order_items, unique_items
 
 EDA_REPORTS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "metric_distribution": profiling.metric_distribution,
@@ -125,14 +125,15 @@ def sql_report_suite(spark: SparkSession, base_dir: str) -> DataFrame:
     return _together(sql_reports(spark, base_dir))
 
 
-def write_reports(results: dict[str, DataFrame], base_dir: str, out_dir: str) -> dict[str, str]:
-    inputs = [table_path(base_dir, ORDER_ITEMS)]
-    return {name: write_table(df, f"{out_dir.rstrip('/')}/{name}", inputs) for name, df in results.items()}
+def write_reports(spark: SparkSession, results: dict[str, DataFrame], out_dir: str) -> dict[str, str]:
+    """Write every report as a table of a new version of ``out_dir``; returns their paths."""
+    with new_version(spark, out_dir) as folder:
+        return {name: write_table(df, f"{folder}/{name}") for name, df in results.items()}
 
 
 def eda_report_job(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
-    return write_reports(eda_reports(spark, base_dir), base_dir, out_dir)
+    return write_reports(spark, eda_reports(spark, base_dir), out_dir)
 
 
 def sql_report_job(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
-    return write_reports(sql_reports(spark, base_dir), base_dir, out_dir)
+    return write_reports(spark, sql_reports(spark, base_dir), out_dir)

@@ -81,6 +81,8 @@ FEATURE_COLUMNS: list[tuple[str, str]] = [
     ("order_size_tier", "string"),
 ]
 
+FEATURE_NAMES: list[str] = [n for n, _ in FEATURE_COLUMNS]
+
 ITEM_KEY = "order_item_id"
 
 INTEGRAL_TYPES = {"tinyint", "smallint", "int", "bigint"}

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from orderlens.schema import ITEM_NAMES
 from orderlens.sources import export
+from orderlens.sources.sinks import checkpoint_or_persist
 
 MALFORMED = "malformed_record"
 #: Stands for null while a file is read, so that an empty field and an empty text in quotes stay apart.
@@ -38,14 +39,14 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
 
 
 def read_export_csv(spark: SparkSession, path: str, columns: Sequence[str] = ITEM_NAMES, encoding: str = "ISO-8859-1") -> DataFrame:
-    """Every record as text ``columns``, empty fields as null.
+    """Every record as text ``columns``, empty fields as null. The files are parsed once and the records stored.
 
     A record with more or fewer fields has its raw text in ``malformed_record``, which is null for others.
     """
     schema = T.StructType([T.StructField(c, T.StringType()) for c in (*columns, MALFORMED)])
     options = {"multiLine": True, "encoding": encoding, "mode": "PERMISSIVE", "columnNameOfCorruptRecord": MALFORMED, "columnPruning": False}
     records = spark.read.schema(schema).options(**FORMAT, **options).csv(path)
-    return records.select(*(F.nullif(c, F.lit("")).alias(c) for c in columns), MALFORMED)
+    return checkpoint_or_persist(records.select(*(F.nullif(c, F.lit("")).alias(c) for c in columns), MALFORMED))
 
 
 def load_csv_export(records: DataFrame) -> DataFrame:

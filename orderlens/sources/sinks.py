@@ -1,47 +1,54 @@
 """Writing result tables.
 
-Tables are written as Parquet with Spark's job commit protocol: task output is
-staged and only published when the whole job commits, so a job that dies midway
-leaves no partial table behind, and re-running it from the same inputs writes
-the same table. A job never overwrites one of its own inputs.
+A job writes its tables into a new folder and, once all of them are complete, adds that folder's name to a
+small table of published versions. Nothing is ever overwritten: a job that stops halfway leaves the version before it
+as it was, and is simply run again. Versions that nobody reads any more can be removed at any time.
 """
 
 from __future__ import annotations
 
-import os
 import tempfile
-from collections.abc import Iterable
-from urllib.parse import urlsplit
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+PUBLISHED = "published"
 
-def _same_path(a: str, b: str) -> bool:
-    """Whether two paths name one place; ``/x``, ``file:/x`` and ``file:///y/../x`` do."""
-    def place(path: str) -> tuple[str, str, str]:
-        parts = urlsplit(path)
-        return parts.scheme or "file", parts.netloc, os.path.normpath(parts.path)
 
-    return place(a) == place(b)
+def write_table(df: DataFrame, path: str, partition_by: Iterable[str] = ()) -> str:
+    """Write ``df`` as Parquet to the new folder ``path``."""
+    df.write.partitionBy(*partition_by).parquet(path)
+    return path
 
 
-def write_table(df: DataFrame, path: str, inputs: Iterable[str] = (), partition_by: Iterable[str] = ()) -> str:
-    """Overwrite ``path`` with ``df`` as Parquet; refuses to overwrite an input path."""
-    for src in inputs:
-        if _same_path(src, path):
-            raise ValueError(f"refusing to overwrite input table {path}")
-    writer = df.write.mode("overwrite")
-    parts = list(partition_by)
-    if parts:
-        writer = writer.partitionBy(*parts)
-    writer.parquet(path)
-    return path
+@contextmanager
+def new_version(spark: SparkSession, out_dir: str) -> Iterator[str]:
+    """A new folder under ``out_dir``, which becomes its current version when the block ends without an error."""
+    out_dir, name = out_dir.rstrip("/"), str(uuid4())
+    yield f"{out_dir}/{name}"
+    row = spark.range(1).select(F.lit(name).alias("version"), F.current_timestamp().alias("at"))
+    row.write.mode("append").parquet(f"{out_dir}/{PUBLISHED}")
+
+
+def current_version(spark: SparkSession, out_dir: str) -> str:
+    """The folder of the version of ``out_dir`` that was completed last."""
+    out_dir = out_dir.rstrip("/")
+    return f"{out_dir}/{spark.read.parquet(f'{out_dir}/{PUBLISHED}').agg(F.max_by('version', 'at')).first()[0]}"
 
 
 def scratch_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for intermediate data; a new temporary one where ``spark.checkpoint.dir`` is unset."""
+    """The cluster's shared folder for intermediate data, which ``spark.checkpoint.dir`` names.
+
+    Where that is unset, a local session gets a new temporary folder. On a cluster it is an error, as executors
+    don't see each other's disks.
+    """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
+        if not context.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="orderlens-"))
     return context.getCheckpointDir()
 

@@ -113,9 +113,11 @@ def test_clean_export_shape_and_validation(spark, sf_dir):
     checks = {r.check: r for r in steps["validation"].collect()}
     assert checks["row_count"].value == clean.count()
     assert checks["column_count"].value == len(clean.columns)
-    assert checks["total_missing"].status in ("PASS", "WARN")
+    missing = sum(clean.filter(F.col(c).isNull()).count() for c in ("order_date_dateorders", "order_year", "profit_margin_pct"))
+    assert checks["total_missing"].value >= missing > 0 and checks["total_missing"].status == "WARN"
     dup = steps["duplicates"].collect()[0]
-    assert dup.rows_before - dup.rows_after == dup.rows_removed
+    assert (dup.rows_before, dup.rows_after) == (spark.read.parquet(f"{sf_dir}/order_export.parquet").count(), clean.count())
+    assert dup.rows_before - dup.rows_after == dup.rows_removed > 0
 
 
 def test_clean_export_job_writes_tables(spark, sf_dir, tmp_path):
