@@ -11,6 +11,8 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
+from functools import reduce
 from math import ceil, log
 
 import numpy as np
@@ -19,6 +21,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.llm.common import cut
 from orderlens.sources.tables import read_table
 
 K1, B = 1.2, 0.75
@@ -55,23 +58,40 @@ def shingles(sequence: list[str]) -> set[tuple[str, ...]]:
     return {tuple(sequence[i : i + size]) for i in range(len(sequence) - size + 1)} if sequence else set()
 
 
+@dataclass
+class Statistics:
+    """What BM25 weights depend on besides an item itself."""
+
+    items: int
+    mean_words: float
+    having: dict[str, int]  # how many items have each word
+
+
+def statistics_of(items: Iterable[str]) -> Statistics:
+    bags = [bag for text in items if (bag := Counter(words(text)))]
+    return Statistics(len(bags), sum(bag.total() for bag in bags) / max(len(bags), 1), Counter(word for bag in bags for word in bag))
+
+
 class Index:
-    """BM25 postings of test items. An item's weights are scaled so that its own text scores 1."""
+    """BM25 postings of test items. An item's weights are scaled so that its own text scores 1.
 
-    def __init__(self, items: list[tuple[int, str]], min_score: float = MIN_SCORE):
+    ``statistics`` are those of all items, if these are only a part of them.
+    """
+
+    def __init__(self, items: list[tuple[int, str]], min_score: float = MIN_SCORE, statistics: Statistics | None = None):
+        statistics = statistics or statistics_of(text for _, text in items)
         bags = [(item, Counter(words(text)), question_and_answer(text)) for item, text in items]
         bags = [bag for bag in bags if bag[1]]
         self.min_score = min_score
         self.items = [item for item, _, _ in bags]
         self.parts = [(shingles(question), shingles(answer)) for _, _, (question, answer) in bags]
         self.longest = max((bag.total() for _, bag, _ in bags), default=0)
-        mean = sum(bag.total() for _, bag, _ in bags) / max(len(bags), 1)
-        having = Counter(word for _, bag, _ in bags for word in bag)
-        self.terms = {word: i for i, word in enumerate(having)}
-        self.postings: list[tuple[list[int], list[float]]] = [([], []) for _ in having]
+        count, mean, having = statistics.items, statistics.mean_words, statistics.having
+        self.terms = {word: i for i, word in enumerate(dict.fromkeys(word for _, bag, _ in bags for word in bag))}
+        self.postings: list[tuple[list[int], list[float]]] = [([], []) for _ in self.terms]
         for at, (_, bag, _) in enumerate(bags):
             weights = {
-                w: log(1 + (len(bags) - having[w] + 0.5) / (having[w] + 0.5)) * n * (K1 + 1) / (n + K1 * (1 - B + B * bag.total() / mean))
+                w: log(1 + (count - having[w] + 0.5) / (having[w] + 0.5)) * n * (K1 + 1) / (n + K1 * (1 - B + B * bag.total() / mean))
                 for w, n in bag.items()
             }
             own = sum(weights.values())
@@ -82,7 +102,7 @@ class Index:
         self.tops = [max(scores) for _, scores in self.postings]
         self.block_tops = [[max(scores[i : i + BLOCK]) for i in range(0, len(scores), BLOCK)] for _, scores in self.postings]
         # The most that each word adds to any item of each part; the last row stands for all other words.
-        self.part_tops = np.zeros((len(having) + 1, PARTS), np.float32)
+        self.part_tops = np.zeros((len(self.terms) + 1, PARTS), np.float32)
         for term, (places, scores) in enumerate(self.postings):
             np.maximum.at(self.part_tops[term], np.array(places) * PARTS // len(bags), np.array(scores, np.float32))
 
@@ -163,14 +183,24 @@ def find_leaks(docs: DataFrame, items: DataFrame, index_items: int = INDEX_ITEMS
     ``items`` has the columns ``item_id`` and ``text``. Items and documents without words, empty or null, match
     nothing. Repeated rows of ``docs`` each have their own result.
     """
+
+    @F.arrow_udf("array<string>")
+    def words_of(texts: pa.Array) -> pa.Array:
+        return pa.array([words(text.as_py()) for text in texts], pa.list_(pa.string()))
+
     items = items.select("item_id", "text").dropna().distinct()
     parts = max(1, ceil(items.count() / index_items))
-    part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
-    found = [_find_in_part(docs, Index(sorted(map(tuple, items.where(part == i).collect())))) for i in range(parts)]
-    out = found[0]
-    for more in found[1:]:
-        out = out.union(more)
-    return out
+    items = cut(items.select("item_id", "text", words_of("text").alias("words"), F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)).alias("part")))
+    count, mean = items.where(F.size("words") > 0).agg(F.count("*"), F.avg(F.size("words"))).first()
+    word = F.explode(F.array_distinct("words")).alias("word")
+    having = items.select(word).groupBy("word").agg(F.count("*").alias("items"))
+    found = []
+    for i in range(parts):
+        part = items.where(F.col("part") == i)
+        own = dict(map(tuple, having.join(part.select(word).distinct(), "word").collect()))
+        rows = sorted(map(tuple, part.select("item_id", "text").collect()))
+        found.append(_find_in_part(docs, Index(rows, statistics=Statistics(count, mean or 0.0, own))))
+    return reduce(DataFrame.union, found)
 
 
 def _find_in_part(docs: DataFrame, index: Index) -> DataFrame:

@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from orderlens.sources.tables import read_table
 
 UNKNOWN = "und"
-#: Bounds of the sample that a model is fitted on: documents of each language (on average), characters of each.
-SAMPLE_DOCS, SAMPLE_CHARS = 400, 8000
+#: Documents of each language, on average, that a model is fitted on.
+SAMPLE_DOCS = 400
 #: Training texts are cut into pieces of so many words, and pieces of any languages are put together in pairs, as texts that switch.
 PIECE, MAX_PIECES = 16, 16_000
 ROUNDS, RATE = 40, 0.3
@@ -195,8 +195,8 @@ def train(docs: DataFrame, sample_docs: int = SAMPLE_DOCS) -> Model:
     labelled = docs.select("doc_id", "lang", "text").where("lang IS NOT NULL AND text IS NOT NULL")
     counts = labelled.groupBy("lang").agg(F.count("*").alias("rows"))
     draw = F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(1_000_003)) / 1_000_003
-    picked = labelled.join(counts, "lang").where(draw * F.col("rows") < sample_docs)
-    return fit(sorted(map(tuple, picked.select("lang", F.substring("text", 1, SAMPLE_CHARS)).collect())))
+    picked = labelled.join(F.broadcast(counts), "lang").where(draw * F.col("rows") < sample_docs)  # a row for each language
+    return fit(sorted(map(tuple, picked.select("lang", "text").collect())))
 
 
 def identify(docs: DataFrame, model: Model) -> DataFrame:

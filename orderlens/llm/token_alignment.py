@@ -38,7 +38,7 @@ FAN = 16
 #: Links whose counts are sent to every task at a time; more of them take further passes over the documents' links.
 PART_LINKS = 4_000_000
 #: Documents whose links a task holds at a time.
-STEP = 500
+STEP = 150
 #: What a task may take to keep the tokens of words, for each vocabulary.
 KNOWN_BYTES = 100 << 20
 
@@ -155,6 +155,7 @@ class Aligner:
         for word, ids in zip(new, found):
             same = b"".join(map(self.second_bytes.__getitem__, ids[2:])) == word.encode()
             self.known[word] = array("I", ids[2:]).tobytes() if same else None
+            self.encoder.known[word]  # so that both keep one copy of the word
             self.used += 200 + len(word) + 4 * len(ids)
 
     def steps(self, texts: list[str]) -> Iterator[tuple[Steps, np.ndarray] | None]:

@@ -46,11 +46,14 @@ def test_copies_are_found_wherever_they_stand_and_other_texts_are_not(spark):
     expected[len(texts)] = {903}
     texts.append("STRASSE UND ÜBUNG AM SEE, MIT BOOT")
     table = spark.createDataFrame(items + items[:3], "item_id long, text string")
+    scores = []
     for size in (dec.INDEX_ITEMS, 90):
-        found = {}
-        for row in dec.find_leaks(documents(spark, texts), table, size).collect():
+        found, rows = {}, dec.find_leaks(documents(spark, texts), table, size).collect()
+        for row in rows:
             found.setdefault(row.doc_id, set()).add(row.item_id)
         assert found == expected
+        scores.append([row.score for row in sorted(rows, key=lambda row: row[:2])])
+    assert scores[0] == pytest.approx(scores[1])  # the same, however many parts the index has
 
 
 def test_every_benchmark_passage_in_the_tables_is_found(spark, sf_dir):
