@@ -125,3 +125,8 @@ def test_clean_export_job_writes_tables(spark, sf_dir, tmp_path):
     back = spark.read.parquet(paths["clean"])
     assert back.count() == export_jobs.clean_export(spark, sf_dir).count()
     assert set(paths) >= {"clean", "sparse_columns", "missing_before", "missing_after", "duplicates", "validation"}
+
+
+def test_duplicate_report_counts_removed_rows(spark):
+    rows = spark.createDataFrame([(1, "a"), (1, "a"), (1, None), (1, None), (2, "a"), (1, "a ")], "n int, t string")
+    assert [tuple(r) for r in cleaning.duplicate_report(rows, cleaning.drop_duplicate_rows(rows)).collect()] == [(6, 4, 2, 33.33)]
