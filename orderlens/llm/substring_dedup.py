@@ -77,7 +77,10 @@ def _listed(rows: list[tuple[np.ndarray, np.ndarray]]) -> pa.Array:
 
 
 def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
-    """``(doc_id, starts)``: where a window begins that a document with a smaller id has too."""
+    """``(doc_id, version, starts)``: where a window begins that a document with a smaller id has too.
+
+    ``version`` tells rows apart that share a ``doc_id`` but not their text.
+    """
     size = window - PERIOD + 1
     if size < 1:
         raise ValueError(f"a window needs at least {PERIOD} words")
@@ -107,11 +110,11 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
         first = rows.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
         return rows.join(first.select("hash", "first"), "hash")
 
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+    texts = docs.select("doc_id", F.xxhash64("text").alias("version"), F.col("text").cast("binary").alias("text"))
     anchored = texts.select("doc_id", F.inline(anchors("text")))
     shared = cut(in_several(anchored).groupBy("doc_id").agg(F.collect_list("at").alias("shared")))
-    compared = texts.join(shared, "doc_id").select("doc_id", F.inline(windows("text", "shared")))
-    return cut(in_several(compared).where("first < doc_id").groupBy("doc_id").agg(F.collect_list("at").alias("starts")))
+    compared = texts.join(shared, "doc_id").select("doc_id", "version", F.inline(windows("text", "shared")))
+    return cut(in_several(compared).where("first < doc_id").groupBy("doc_id", "version").agg(F.collect_list("at").alias("starts")))
 
 
 def _covered(starts: np.ndarray, count: int, window: int) -> np.ndarray:
@@ -144,8 +147,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame
         n_words, n_removed, kept = zip(*rows) if rows else ((), (), ())
         return pa.StructArray.from_arrays([pa.array(n_words, pa.int64()), pa.array(n_removed, pa.int64()), pa.array(kept, pa.binary())], ["n_words", "n_removed", "kept"])
 
-    texts = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
-    found = texts.join(repeated_windows(docs, window), "doc_id", "left")
+    texts = docs.select("doc_id", F.xxhash64("text").alias("version"), F.col("text").cast("binary").alias("text"))
+    found = texts.join(repeated_windows(docs, window), ["doc_id", "version"], "left")
     return found.select("doc_id", remove("text", "starts").alias("found")).select("doc_id", "found.*")
 
 

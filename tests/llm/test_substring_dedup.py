@@ -1,3 +1,4 @@
+import hashlib
 import random
 import re
 
@@ -49,3 +50,21 @@ def test_odd_rows(spark):
     assert sub.remove_repeated_passages(docs.limit(0)).count() == 0
     with pytest.raises(ValueError):
         sub.repeated_windows(docs, 20)
+
+
+def test_different_texts_under_one_id(spark):
+    passage = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, passage), (2, "short text"), (2, f"before {passage} after"), (2, None)], "doc_id long, text string")
+    rows = sub.remove_repeated_passages(docs).collect()
+    assert sorted((r.doc_id, r.n_words, r.n_removed, bytes(r.kept)) for r in rows) == [
+        (1, 60, 0, passage.encode()), (2, 0, 0, b""), (2, 2, 0, b"short text"), (2, 62, 60, b"before after"),
+    ]
+
+
+def test_digests_of_the_kept_words(spark, tmp_path):
+    passage = " ".join(f"w{i}" for i in range(60))
+    texts = [passage, None, f"a\tb {passage}\n c", passage]
+    documents(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = sub.document_passages(spark, str(tmp_path)).collect()
+    expected = [(i, n, gone, hashlib.sha256(kept.encode()).hexdigest()) for i, (n, gone, kept) in enumerate(plain(texts))]
+    assert sorted(map(tuple, rows)) == expected
