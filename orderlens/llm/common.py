@@ -39,19 +39,30 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
-def cut(df: DataFrame) -> DataFrame:
-    """Write ``df`` to a new table in the shared folder and read it back.
+def cut(df: DataFrame, path: str | None = None) -> DataFrame:
+    """Write ``df`` to a new table, at ``path`` or else in the shared folder, and read it back.
 
     Later steps neither recompute it nor lose it with an executor. Unlike ``checkpoint()``, this runs
     the last stage of ``df`` once, and later steps read only the columns that they need. What was
     shuffled to make it is removed from the executors' disks at once.
     """
-    path = f"{shared_dir(df.sparkSession)}/{uuid4()}"
+    path = path or f"{shared_dir(df.sparkSession)}/{uuid4()}"
     with settings(df.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
         df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def stored(df: DataFrame) -> Iterator[DataFrame]:
+    """``cut(df)`` for use inside a ``with`` block, after which its files are removed. Write what is made from it before."""
+    path = f"{shared_dir(df.sparkSession)}/{uuid4()}"
+    try:
+        yield cut(df, path)
+    finally:
+        folder = df.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(df.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(folder, True)
+
+
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: Cuts a text into its words, each with the white space before it. No token of the usual vocabularies spans two of them.
 spaced_words = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+").findall
