@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.functions.features import order_item_features as _features
-from orderlens.operators import churn, customers, kpis, profiling, risk, trends
+from orderlens.operators import churn, customers, kpis, profiling, promises, risk, trends
 from orderlens.sources.tables import items, read_order_export, read_order_items, read_product_catalog
 
 
@@ -48,6 +48,7 @@ def late_vs_on_time(spark, base_dir): return _run(kpis.late_vs_on_time, spark, b
 def region_delays(spark, base_dir): return _run(kpis.region_delays, spark, base_dir)
 def delivery_status_split(spark, base_dir): return _run(kpis.delivery_status_split, spark, base_dir)
 def lead_time_by_mode(spark, base_dir): return _run(kpis.lead_time_by_mode, spark, base_dir)
+def delivery_promises(spark, base_dir): return _run(promises.delivery_promises, spark, base_dir)
 def delivery_performance_4(spark, base_dir): return _run(kpis.delivery_performance_4, spark, base_dir)
 def delivery_performance_5(spark, base_dir): return _run(kpis.delivery_performance_5, spark, base_dir)
 def discount_impact(spark, base_dir): return _run(kpis.discount_impact, spark, base_dir)
