@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.functions.features import order_item_features as _features
-from orderlens.operators import churn, customers, kpis, profiling, promises, risk, trends
+from orderlens.operators import churn, customers, drivers, kpis, profiling, promises, risk, trends
 from orderlens.sources.tables import items, read_order_export, read_order_items, read_product_catalog
 
 
@@ -59,6 +59,7 @@ def monthly_extremes(spark, base_dir): return _run(trends.monthly_extremes, spar
 def monthly_trend(spark, base_dir): return _run(trends.monthly_trend, spark, base_dir)
 def running_revenue(spark, base_dir): return _run(trends.running_revenue, spark, base_dir)
 def mom_revenue(spark, base_dir): return _run(trends.mom_revenue, spark, base_dir)
+def revenue_change_drivers(spark, base_dir): return _run(drivers.revenue_change_drivers, spark, base_dir)
 def moving_avg_3m(spark, base_dir): return _run(trends.moving_avg_3m, spark, base_dir)
 def moving_avg_3m_fixed(spark, base_dir): return _run(trends.moving_avg_3m_fixed, spark, base_dir)
 def yoy_delivery(spark, base_dir): return _run(trends.yoy_delivery, spark, base_dir)
