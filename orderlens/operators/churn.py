@@ -1,9 +1,7 @@
 """Customer churn between order years.
 
-Both reports are anti/outer joins of distinct (customer, year) sets. Distinct
-customer sets are built with partial aggregation first, so a customer with a huge
-share of the items becomes one row before any join; adaptive execution splits a
-skewed join partition if one still occurs.
+Items are first reduced to one row per customer and year (or order) by partial
+aggregation, so a customer with a huge share of the items costs no more than others.
 """
 
 from __future__ import annotations
@@ -52,20 +50,25 @@ WHERE year(order_date_dateorders) = 2022
 @uses("customer_id", ORDER_DATE)
 def churn_by_year(items: DataFrame) -> DataFrame:
     """Churn for every pair of consecutive order years present: customers active in
-    year Y, those of them with no item in Y + 1, and the churn percent."""
-    cy = (items.filter(F.col("customer_id").isNotNull() & F.col(ORDER_DATE).isNotNull())
-          .select("customer_id", F.year(ORDER_DATE).alias("order_year")).distinct())
-    years = cy.select("order_year").distinct()
-    nxt = cy.select("customer_id", (F.col("order_year") - 1).alias("order_year"), F.lit(1).alias("_kept"))
-    with_next = years.select((F.col("order_year") - 1).alias("order_year"))
-    marked = (cy.join(with_next, "order_year", "left_semi")
-              .join(nxt, ["customer_id", "order_year"], "left"))
-    agg = (marked.groupBy("order_year")
-           .agg(F.count(F.lit(1)).alias("active_customers"),
-                F.count(F.when(F.col("_kept").isNull(), 1)).alias("churned_customers")))
-    return agg.select(F.col("order_year").cast("int"), "active_customers", "churned_customers",
-                      round_half_up(count_pct(F.col("churned_customers"), F.col("active_customers")))
-                      .alias("churn_pct"))
+    year Y, those of them with no item in Y + 1, and the churn percent.
+
+    Each item counts for its own year as active and for the year before as a return, so
+    both are known per customer and year after one aggregate, without joining years.
+    """
+    year = F.year(ORDER_DATE)
+    mark = lambda of, active: F.struct(of.alias("order_year"), F.lit(active).alias("active"), F.lit(not active).alias("returned"))
+    marks = (items.filter(F.col("customer_id").isNotNull() & F.col(ORDER_DATE).isNotNull())
+             .select("customer_id", F.inline(F.array(mark(year, True), mark(year - 1, False)))))
+    customers = (marks.groupBy("customer_id", "order_year")
+                 .agg(F.bool_or("active").alias("active"), F.bool_or("returned").alias("returned")))
+    years = (customers.groupBy("order_year")
+             .agg(F.count_if("active").alias("active_customers"),
+                  F.count_if(F.col("active") & ~F.col("returned")).alias("churned_customers"),
+                  F.bool_or("returned").alias("followed"))
+             .filter(F.col("followed") & (F.col("active_customers") > 0)))
+    return years.select("order_year", "active_customers", "churned_customers",
+                        round_half_up(count_pct(F.col("churned_customers"), F.col("active_customers")))
+                        .alias("churn_pct"))
 
 
 CHURN_BY_YEAR_SQL = f"""{ITEMS_CTE}, cy AS (

@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -92,10 +92,20 @@ def missing_report(df: DataFrame) -> DataFrame:
             .orderBy(F.col("missing_count").desc(), "_pos").drop("_pos"))
 
 
+def row_digest(df: DataFrame) -> Column:
+    """SHA-256 of all values of a row, in binary. Rows of simple types have equal digests if ``distinct`` takes them as equal."""
+    fractional = {f.name for f in df.schema.fields if isinstance(f.dataType, (T.FloatType, T.DoubleType))}
+    values = [F.col(f"`{c}`") + F.lit(0.0) if c in fractional else F.col(f"`{c}`") for c in df.columns]  # makes -0.0 zero
+    return F.unhex(F.sha2(F.to_json(F.array(*(v.cast("string") for v in values))), 256))
+
+
 def duplicate_count_of(df: DataFrame, table_name: str) -> DataFrame:
-    """Total, distinct and repeated rows of one table (null equals null)."""
-    distinct_rows = df.distinct().agg(F.count(F.lit(1))).scalar()
-    return (df.agg(F.count(F.lit(1)).alias("total_rows")).withColumn("distinct_rows", distinct_rows)
+    """Total, distinct and repeated rows of one table (null equals null).
+
+    One pass that shuffles a digest of each row instead of the row.
+    """
+    copies = df.groupBy(row_digest(df).alias("digest")).agg(F.count(F.lit(1)).alias("copies"))
+    return (copies.agg(F.coalesce(F.sum("copies"), F.lit(0)).alias("total_rows"), F.count(F.lit(1)).alias("distinct_rows"))
             .select(F.lit(table_name).alias("table_name"), "total_rows", "distinct_rows",
                     (F.col("total_rows") - F.col("distinct_rows")).alias("duplicate_rows"))
             .withColumn("duplicate_pct",

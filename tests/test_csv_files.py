@@ -50,3 +50,25 @@ def test_cleaning_report(spark):
         ("duplicates", "rows_before", 8, None), ("duplicates", "rows_after", 3, None), ("duplicates", "rows_removed", 5, 62.5),
     }
     assert ("missing_after", "t", 7, 87.5) in {tuple(r) for r in cleaning.cleaning_report(df, 90).collect()}
+
+
+def test_many_tasks_share_one_file(spark, tmp_path):
+    # Made-up text whose quotes and line breaks fall on every side of a block's borders.
+    texts = ["x", 'a "b"', "one\ntwo", '"\n"\n\n', "", None, "é,\n", "word " * 30, "\n" * 40]
+    df = spark.createDataFrame([(i, texts[i % len(texts)], texts[i * 7 % 5]) for i in range(2000)], "n int, a string, b string")
+    path = csv_files.write_csv(df.coalesce(1), str(tmp_path / "one"))
+    key = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "1000")
+    try:
+        back = csv_files.read_csv(spark, path, df.schema).collect()
+        assert spark.read.text(path).rdd.getNumPartitions() > 50
+    finally:
+        spark.conf.set(key, before)
+    assert sorted(map(repr, back)) == sorted(map(repr, df.collect()))
+
+
+def test_csv_without_records(spark, tmp_path):
+    (tmp_path / "head.csv").write_text("a,b\n")
+    (tmp_path / "none.csv").write_text("")
+    assert csv_files.read_csv(spark, str(tmp_path), spark.createDataFrame([], "a int, b string").schema).count() == 0

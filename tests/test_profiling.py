@@ -45,3 +45,12 @@ def test_column_presence_ignores_case(spark):
 def test_dtype_histogram(spark):
     stages = {"raw": spark.createDataFrame([], "a string, b string"), "clean": spark.createDataFrame([], "a int, b string, c int")}
     assert sorted(rows(profiling.dtype_histogram(stages))) == [("clean", "int", 2), ("clean", "string", 1), ("raw", "string", 2)]
+
+
+def test_digests_tell_rows_apart_as_distinct_does(spark):
+    nan = float("nan")
+    rows = [(0.0, None, "a", 1), (-0.0, None, "a", 1), (nan, "", "a", 1), (nan, "", "a", 1), (None, "null", None, 1), (None, None, "null", 1), (1.0, '","', "", 1), (1.0, "", '","', 1)]
+    df = spark.createDataFrame(rows, "x double, `a.b` string, c string, n long")
+    row, = profiling.duplicate_count_of(df, "t").collect()
+    assert tuple(row) == ("t", 8, df.distinct().count(), 2, 25.0)
+    assert tuple(profiling.duplicate_count_of(df.limit(0), "t").first())[:4] == ("t", 0, 0, 0)
