@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.functions.features import order_item_features as _features
-from orderlens.operators import churn, customers, drivers, kpis, margins, profiling, promises, retention, risk, trends
+from orderlens.operators import churn, churn_risk, customers, demand, drivers, kpis, margins, profiling, promises, retention, risk, trends
 from orderlens.sources.tables import items, read_order_export, read_order_items, read_product_catalog
 
 
@@ -71,6 +71,10 @@ def cross_sell_pairs(spark, base_dir):
 def margin_drivers(spark, base_dir): return _run(margins.margin_drivers, spark, base_dir)
 def churned_customers(spark, base_dir): return _run(churn.churned_customers, spark, base_dir)
 def churn_by_year(spark, base_dir): return _run(churn.churn_by_year, spark, base_dir)
+def customer_churn_scores(spark, base_dir): return churn_risk.customer_churn_scores(read_order_items(spark, base_dir))
+def customer_churn_quality(spark, base_dir): return churn_risk.customer_churn_quality(read_order_items(spark, base_dir))
+def product_demand_forecast(spark, base_dir): return _run(demand.product_demand_forecast, spark, base_dir)
+def product_demand_quality(spark, base_dir): return _run(demand.product_demand_quality, spark, base_dir)
 def repeat_purchase_curves(spark, base_dir): return retention.repeat_purchase_curves(read_order_items(spark, base_dir))
 
 
