@@ -6,7 +6,7 @@ import pytest
 import xxhash
 
 from orderlens.llm import simhash
-from orderlens.llm.common import connected_components
+from orderlens.llm.common import connected_components, cut
 from tests.llm.helpers import documents
 
 
@@ -74,6 +74,15 @@ def test_documents_equal_a_comparison_of_all_pairs(spark, monkeypatch):
         assert {r.doc_id: (r.fingerprint % 2**64, r.component_id) for r in rows} == {i: (prints[i], expected[i]) for i in expected}
 
 
+def test_groups_are_not_sent_through_the_driver(spark, monkeypatch):
+    """They are many times as many as the fingerprints, of which Spark judges their size."""
+    plans = []
+    monkeypatch.setattr(simhash, "cut", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or cut(df))
+    prints = spark.createDataFrame([(i,) for i in range(50)], "print long")
+    simhash.print_links(prints)
+    assert len(plans) == 1 and all("SortMergeJoin" in plan and "BroadcastHashJoin" not in plan for plan in plans)
+
+
 def test_group_links_connect_as_all_pairs_do():
     prints = np.unique(np.random.default_rng(0).integers(0, 2**13, 300)) - 2**12
     pairs = [(a, b) for a, b in itertools.combinations(prints.tolist(), 2) if ((a ^ b) % 2**64).bit_count() <= 2]
