@@ -110,7 +110,7 @@ def _dense_links(prints: DataFrame, radius: int) -> DataFrame:
         flips = sorted({f ^ (1 << bit) for f in flips for bit in range(BITS)} | set(flips))
     around = prints.select("print", F.explode(F.transform(F.lit(np.array([_signed(f) for f in flips])), lambda f: F.col("print").bitwiseXOR(f))).alias("between"))
     lowest = around.groupBy("between").agg(F.min("print").alias("a"))
-    return around.join(lowest, "between").where(F.col("a") != F.col("print")).select("a", F.col("print").alias("b")).distinct()
+    return around.join(lowest.hint("merge"), "between").where(F.col("a") != F.col("print")).select("a", F.col("print").alias("b")).distinct()
 
 
 def print_links(prints: DataFrame, radius: int = RADIUS, direct_group: int = DIRECT_GROUP) -> DataFrame:

@@ -80,7 +80,8 @@ def test_groups_are_not_sent_through_the_driver(spark, monkeypatch):
     monkeypatch.setattr(simhash, "cut", lambda df: plans.append(df._jdf.queryExecution().executedPlan().toString()) or cut(df))
     prints = spark.createDataFrame([(i,) for i in range(50)], "print long")
     simhash.print_links(prints)
-    assert len(plans) == 1 and all("SortMergeJoin" in plan and "BroadcastHashJoin" not in plan for plan in plans)
+    simhash.cut(simhash._dense_links(prints, 4))
+    assert len(plans) == 2 and all("SortMergeJoin" in plan and "BroadcastHashJoin" not in plan for plan in plans)
 
 
 def test_group_links_connect_as_all_pairs_do():
