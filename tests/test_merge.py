@@ -39,3 +39,12 @@ def test_merge_job_rerun_gives_same_table(spark, sf_dir, tmp_path):
     assert tuple(fingerprint()) == (n, digest)
     counts = spark.read.parquet(first["counts"]).collect()[0]
     assert counts.replaced + counts.inserted + counts.unchanged == n
+
+
+def test_merge_gives_each_task_a_small_share_of_the_table(spark, sf_dir, tmp_path, monkeypatch):
+    """A task keeps the distinct rows of its share in memory, so the share must not grow with the table."""
+    limit, limits, write = "spark.sql.files.maxPartitionBytes", {}, export_jobs.write_table
+    before = spark.conf.get(limit)
+    monkeypatch.setattr(export_jobs, "write_table", lambda df, path: limits.update({path: spark.conf.get(limit)}) or write(df, path))
+    merged = export_jobs.merge_export_job(spark, sf_dir, str(tmp_path / "merged"))["order_items"]
+    assert limits[merged] == "16m" and spark.conf.get(limit) == before
