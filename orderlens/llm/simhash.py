@@ -120,7 +120,7 @@ def print_links(prints: DataFrame, radius: int = RADIUS, direct_group: int = DIR
     masks = F.array(*(F.struct(F.lit(i).alias("mask"), F.lit(_signed(m)).alias("bits")) for i, m in enumerate(covering_masks(radius))))
     masked = prints.select("print", F.explode(masks).alias("m")).select("print", "m.mask", F.col("print").bitwiseAND(F.col("m.bits")).alias("rest"))
     sizes = masked.groupBy("mask", "rest").agg(F.count("*").alias("size")).where("size > 1")
-    # Spark takes the exploded masks for no larger than the fingerprints, and would send millions of groups through the driver.
+    # Spark takes the exploded masks for no larger than the fingerprints, and would send all of them through the driver.
     shared = cut(masked.join(sizes.hint("merge"), ["mask", "rest"]))
     groups = shared.where(F.col("size") <= direct_group).groupBy("mask", "rest").agg(F.collect_list("print").alias("prints"))
     dense = shared.where(F.col("size") > direct_group).select("print").distinct()
