@@ -16,6 +16,7 @@ import os
 import struct
 from array import array
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from operator import attrgetter
 from uuid import uuid4
 from zlib import crc32
@@ -124,7 +125,7 @@ class Encoder:
     with a comma, are put together from these.
     """
 
-    def __init__(self, vocabulary: str, known_bytes: int = 128 << 20):
+    def __init__(self, vocabulary: str, known_bytes: int = 256 << 20):
         tokenizer = Tokenizer.from_str(vocabulary)
         self.bits = max(tokenizer.get_vocab_size() - 1, 1).bit_length()
         self.tokenize, self.letters = tokenizer.model.tokenize, dict(enumerate(byte_letters()))
@@ -134,7 +135,11 @@ class Encoder:
     def _word(self, word: str) -> bytes:
         if not word.removeprefix(" ").isalpha() and len(parts := self.split(word)) > 1:
             return b"".join(map(self.known.__getitem__, parts))
-        tokens = self.tokenize(word.encode().decode("latin-1").translate(self.letters))
+        if word.isascii() and word.isprintable():  # of these bytes, only the space has another letter
+            name = word.replace(" ", self.letters[32])
+        else:
+            name = word.encode().decode("latin-1").translate(self.letters)
+        tokens = self.tokenize(name)
         return array("I", map(attrgetter("id"), tokens)).tobytes()
 
     def encode(self, text: str) -> bytes:
@@ -142,6 +147,12 @@ class Encoder:
         return b"".join(map(self.known.__getitem__, spaced_words(text)))
 
 
+@lru_cache(maxsize=1)
+def _encoder(vocabulary: str) -> Encoder:
+    """One for all tasks of a Python process, as each would otherwise encode the same words again."""
+    return Encoder(vocabulary)
+
+
 def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int = END_ID) -> DataFrame:
     """Encode all ``docs``, write their ids into new files in ``folder``, and return the index.
 
@@ -155,7 +166,7 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, end_id: int
     end = np.array([end_id], np.uint32)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, writer = Encoder(shared.value), None
+        encoder, writer = _encoder(shared.value), None
         part = TaskContext.get().partitionId()
         path = f"{folder}/{part:06d}-{uuid4()}.tokens"
         for batch in batches:

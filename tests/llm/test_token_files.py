@@ -57,6 +57,12 @@ def test_words_encoded_one_by_one_equal_whole_texts(tokenizer):
     assert encoder.known.used <= 5000 or len(encoder.known) == 1
 
 
+def test_tasks_of_one_process_share_an_encoder(tokenizer):
+    encoder = files._encoder(tokenizer.to_str())
+    encoder.encode("some words")
+    assert " words" in files._encoder(tokenizer.to_str()).known
+
+
 def test_files_hold_every_document_in_order(spark, tmp_path, tokenizer):
     texts = ODD + ["many words " * i for i in range(60)]
     docs = documents(spark, texts).union(documents(spark, ["no id"]).withColumn("doc_id", F.lit(None)))
