@@ -15,7 +15,7 @@ import os
 import pickle
 from array import array
 from collections.abc import Callable, Iterable, Iterator
-from functools import reduce
+from functools import lru_cache, reduce
 from hashlib import sha256
 from itertools import chain
 
@@ -39,8 +39,10 @@ FAN = 16
 PART_LINKS = 4_000_000
 #: Documents whose links a task holds at a time.
 STEP = 150
-#: What a task may take to keep the tokens of words, for each vocabulary.
-KNOWN_BYTES = 100 << 20
+#: What a process may take to keep the alignments of words, and the first vocabulary's tokens of words and their parts.
+KNOWN_BYTES, TOKEN_BYTES = 100 << 20, 32 << 20
+#: Marks those links of a word after which a token of the first vocabulary ends.
+FIRST_ENDS = np.int64(1 << 62)
 
 #: Steps are rows of two tokens that end at the same byte, -1 for one that goes on.
 Steps = np.ndarray
@@ -134,7 +136,7 @@ class Aligner:
     """Aligns a byte-level BPE vocabulary of the tokenizers library with a sentencepiece model, which puts a space before a text."""
 
     def __init__(self, first: str, second: bytes):
-        self.encoder, self.pieces = Encoder(first, KNOWN_BYTES), SentencePieceProcessor(model_proto=second)
+        self.encoder, self.pieces = Encoder(first, TOKEN_BYTES), SentencePieceProcessor(model_proto=second)
         name = self.pieces.id_to_piece
         self.second_bytes = [
             bytes([int(name(i)[1:-1], 16)]) if self.pieces.is_byte(i) else name(i).replace("▁", " ").encode() for i in range(self.pieces.get_piece_size())
@@ -142,43 +144,69 @@ class Aligner:
         names = Tokenizer.from_str(first).get_vocab()
         self.sizes = [np.zeros(max(names.values()) + 1, np.int64), np.array(list(map(len, self.second_bytes)))]
         self.sizes[0][list(names.values())] = list(map(len, names))  # byte-level names have a letter for each byte
-        self.known: dict[str, bytes | None] = {}
+        self.known: dict[str, tuple[bytes, bytes] | None] = {}
         self.used = 0
 
+    def _second(self, words: list[str]) -> list[list[int] | None]:
+        """The ids of each word by the second vocabulary; None for one that its tokens don't give back. White space comes first in each."""
+        found = self.pieces.encode(["\n" + word for word in words], num_threads=1)  # no piece has a line end, so these are encoded as inside a text
+        return [ids[2:] if b"".join(map(self.second_bytes.__getitem__, ids[2:])) == word.encode() else None for word, ids in zip(words, found)]
+
+    def _steps(self, words: list[str], second: list[list[int]]) -> tuple[Steps, np.ndarray]:
+        """The steps of words that follow each other and the bytes after which they are."""
+        ids = np.frombuffer(b"".join(map(self.encoder.known.__getitem__, words)), np.uint32), np.array(list(chain.from_iterable(second)), np.int64)
+        ends = [np.cumsum(sizes[x]) for sizes, x in zip(self.sizes, ids)]
+        return merge(ids[0], ends[0], ids[1], ends[1])
+
     def _learn(self, words: Iterable[str]) -> None:
-        """Encode new words by the second vocabulary. White space comes first in each. One that its tokens don't give back has none."""
+        """Align new words. Tokens of both end where a word does, so its groups and links are the same in every text."""
         if self.used > KNOWN_BYTES:
             self.known.clear()
             self.used = 0
         new = list({word for word in words if word not in self.known})
-        found = self.pieces.encode(["\n" + word for word in new], num_threads=1)  # no piece has a line end, so these are encoded as inside a text
-        for word, ids in zip(new, found):
-            same = b"".join(map(self.second_bytes.__getitem__, ids[2:])) == word.encode()
-            self.known[word] = array("I", ids[2:]).tobytes() if same else None
-            self.encoder.known[word]  # so that both keep one copy of the word
-            self.used += 200 + len(word) + 4 * len(ids)
-
-    def steps(self, texts: list[str]) -> Iterator[tuple[Steps, np.ndarray] | None]:
-        """The steps of each text and the bytes after which they are; None if its tokens don't give it back. A text begins with white space."""
-        rows = list(map(spaced_words, texts))
-        self._learn(chain.from_iterable(rows))
-        for row in rows:
-            second = list(map(self.known.__getitem__, row))
-            if None in second:
-                yield None
-                continue
-            ids = [np.frombuffer(b"".join(x), np.uint32) for x in (map(self.encoder.known.__getitem__, row), second)]
-            ends = [np.cumsum(sizes[x]) for sizes, x in zip(self.sizes, ids)]
-            yield merge(ids[0], ends[0], ids[1], ends[1])
+        found = dict(zip(new, self._second(new)))
+        self.known.update(dict.fromkeys(new))
+        new = [word for word in new if found[word] is not None]
+        steps, ends = self._steps(new, [found[word] for word in new])
+        groups, links, _ = close(steps)
+        groups = groups.split(b";")
+        links = links | (steps[:, 0] >= 0) * FIRST_ENDS
+        last = np.searchsorted(ends, np.cumsum([len(word.encode()) for word in new], dtype=np.int64))
+        step_ends, group_ends = (last + 1).tolist(), np.cumsum((steps >= 0).all(1))[last].tolist()
+        for word, i, k, first, end in zip(new, [0, *step_ends], step_ends, [0, *group_ends], group_ends):
+            self.known[word] = found = b";".join(groups[first:end]), links[i:k].tobytes()
+            self.used += 300 + len(word) + len(found[0]) + len(found[1])
 
     def align(self, texts: list[str]) -> list[Closed | None]:
         """The groups and links of whole texts; None for one that its tokens don't give back."""
-        return [found and close(found[0]) for found in self.steps([" " + text if text else "" for text in texts])]
+        rows = [spaced_words(" " + text) if text else [] for text in texts]
+        self._learn(chain.from_iterable(rows))
+        return [self._joined(list(map(self.known.__getitem__, row))) for row in rows]
+
+    def _joined(self, words: list[tuple[bytes, bytes] | None]) -> Closed | None:
+        if None in words:
+            return None
+        if not words:
+            return NOTHING
+        groups, links = zip(*words)
+        links = np.frombuffer(b"".join(links), np.int64)
+        return b";".join(groups), links & ~FIRST_ENDS, int(np.count_nonzero(links & FIRST_ENDS))
 
     def range_fragment(self, words: str, before: int, size: int) -> Fragment | None:
         """The fragment of one of the ``ranges`` of a text."""
-        found = next(self.steps([words]))
-        return found and fragment(found[0][(found[1] > before) & (found[1] <= before + size)])
+        row = spaced_words(words)
+        new = list(set(row))
+        second = list(map(dict(zip(new, self._second(new))).__getitem__, row))
+        if None in second:
+            return None
+        steps, ends = self._steps(row, second)
+        return fragment(steps[(ends > before) & (ends <= before + size)])
+
+
+@lru_cache(maxsize=1)
+def _aligner(first: str, second: bytes) -> Aligner:
+    """One for all tasks of a Python process, as each would otherwise encode the same words again."""
+    return Aligner(first, second)
 
 
 def _table(ids: pa.Array, found: list[Closed | None], of: Callable[[str], str]) -> pa.RecordBatch:
@@ -209,7 +237,7 @@ def align_documents(docs: DataFrame, first: str, second: bytes, of: Callable[[st
     schema = f"doc_id {kind}, groups string, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, a array<int>, b array<int>, times array<int>"
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner(*shared.value)
+        aligner = _aligner(*shared.value)
         for batch in batches:
             for i in range(0, len(batch), STEP):
                 part = batch.slice(i, STEP)
@@ -231,7 +259,7 @@ def _align_by_ranges(docs: DataFrame, shared, of: Callable[[str], str], schema:
 
     @F.arrow_udf("binary")
     def encode(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        aligner = Aligner(*shared.value)
+        aligner = _aligner(*shared.value)
         for columns in batches:
             yield pa.array([pickle.dumps(aligner.range_fragment(*row)) for row in zip(*(c.to_pylist() for c in columns))], pa.binary())
 

@@ -79,6 +79,19 @@ def test_alignments_equal_comparing_all_tokens(spark, files, range_bytes, part_l
     assert found == dict(enumerate(expected(Plain(files), texts)))
 
 
+def test_words_are_aligned_once_and_what_is_kept_of_them_is_bounded(files, monkeypatch):
+    texts = [text or "" for text in ODD + texts_of(random.Random(4), 80)]
+    plain = lambda found: [x and (x[0], x[1].tolist(), x[2]) for x in found]
+    aligner = alignment.Aligner(*files)
+    first = plain(aligner.align(texts))
+    encode, calls = aligner._second, []
+    monkeypatch.setattr(aligner, "_second", lambda words: calls.extend(words) or encode(words))
+    assert plain(aligner.align(texts)) == first and not calls
+    monkeypatch.setattr(alignment, "KNOWN_BYTES", 1000)
+    assert [plain(aligner.align([text]))[0] for text in texts] == first and calls
+    assert len(aligner.known) < 100
+
+
 def test_ranges_can_be_joined_in_any_order(files):
     rng = random.Random(1)
     aligner = alignment.Aligner(*files)
