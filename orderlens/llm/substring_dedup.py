@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm.common import cut
+from orderlens.llm.common import cut, stored
 from orderlens.sources.tables import read_table
 
 WINDOW = 50
@@ -114,7 +114,8 @@ def repeated_windows(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     anchored = texts.select("doc_id", F.inline(anchors("text")))
     shared = cut(in_several(anchored).groupBy("doc_id").agg(F.collect_list("at").alias("shared")))
     compared = texts.join(shared, "doc_id").select("doc_id", "version", F.inline(windows("text", "shared")))
-    return cut(in_several(compared).where("first < doc_id").groupBy("doc_id", "version").agg(F.collect_list("at").alias("starts")))
+    with stored(compared) as compared:  # else both sides of the join would hash all windows, with the shuffled texts still on disk
+        return cut(in_several(compared).where("first < doc_id").groupBy("doc_id", "version").agg(F.collect_list("at").alias("starts")))
 
 
 def _covered(starts: np.ndarray, count: int, window: int) -> np.ndarray:

@@ -42,6 +42,21 @@ def test_removal_equals_a_search_for_every_window(spark):
     assert sorted((r.doc_id, r.n_words, r.n_removed, bytes(r.kept).decode()) for r in rows) == [(i, *x) for i, x in enumerate(plain(texts))]
 
 
+def test_texts_are_read_once_to_compare_their_windows(spark):
+    passage = " ".join(f"w{i}" for i in range(60))
+    texts, reads = [passage, f"a {passage}", "b"], spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    docs = documents(spark, texts).select("doc_id", "text")
+    rows = sub.repeated_windows(docs.mapInArrow(counted, docs.schema)).collect()
+    assert [(r.doc_id, sorted(r.starts)) for r in rows] == [(1, list(range(1, 12)))]
+    assert reads.value <= 3 * len(texts)  # twice for the anchors
+
+
 def test_odd_rows(spark):
     text = "w " * 60
     docs = spark.createDataFrame([(5, text), (5, text), (None, text), (7, text)], "doc_id long, text string")
